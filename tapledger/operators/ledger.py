@@ -52,7 +52,7 @@ def order_lines(t: Tables, *line_cols: str, period=None, order_cols=("created_at
 
     Lines whose order is missing (or outside ``period``) are skipped.
     """
-    orders = ledger(t, *order_cols, period=period, where=F.col("txn_type") == "order")
+    orders = ledger(t, "txn_id", *order_cols, period=period, where=F.col("txn_type") == "order")
     lines = distinct_lines(t.transaction_items, *line_cols) if line_cols else distinct_lines(t.transaction_items)
     return lines.join(orders, "txn_id")
 
