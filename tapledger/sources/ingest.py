@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapledger.functions.time import event_day, hour_of, micros_between, ntz, shift_hours
 from tapledger.model import SCHEMAS, TABLE_NAMES, Tables, read_table, tables
@@ -20,6 +21,7 @@ from tapledger.sources.storage import new_output, write_and_read
 
 TRANSACTION_COLUMNS = SCHEMAS["transactions"].fieldNames()
 LINE_COLUMNS = SCHEMAS["transaction_items"].fieldNames()
+STORED_LEDGER = T.StructType(SCHEMAS["transactions"].fields + [T.StructField("event_day", T.DateType())])
 CATALOGUE = ("products", "merchants", "deals", "places", "lineup", "brand_rules")
 
 
@@ -187,10 +189,10 @@ def merge_transactions(spark: SparkSession, stored: str, batch: DataFrame) -> Da
     Merging the same batch again inserts nothing.
     """
     incoming = distinct_transactions(batch.select(*TRANSACTION_COLUMNS)).withColumn("event_day", event_day("created_at"))
-    current = spark.read.schema(SCHEMAS["transactions"].add("event_day", "date")).parquet(stored)
+    current = spark.read.schema(STORED_LEDGER).parquet(stored)
     new_rows = incoming.join(current.select("event_day", "txn_id"), ["event_day", "txn_id"], "left_anti")
     new_rows.select(*TRANSACTION_COLUMNS, "event_day").write.mode("append").partitionBy("event_day").parquet(stored)
-    return spark.read.schema(SCHEMAS["transactions"].add("event_day", "date")).parquet(stored).select(*TRANSACTION_COLUMNS)
+    return spark.read.schema(STORED_LEDGER).parquet(stored).select(*TRANSACTION_COLUMNS)
 
 
 def store_ledger(df: DataFrame, out: str) -> None:

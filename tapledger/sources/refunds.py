@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.text import blank, parse_amount_minor, parse_venue_timestamp
 from tapledger.model import Tables, tables
+from tapledger.sources.storage import new_output, write_and_read
 
 
 def parse_refunds(credit_refunds: DataFrame) -> DataFrame:
@@ -32,10 +33,6 @@ def parse_refunds(credit_refunds: DataFrame) -> DataFrame:
 
 
 def clean_refund_export(spark: SparkSession, source, out: str | None = None) -> DataFrame:
-    """Parse the refund export; with ``out`` the parsed table is written there and read back."""
+    """Parse the refund export, write the parsed table and return it read back."""
     t: Tables = tables(spark, source)
-    parsed = parse_refunds(t.credit_refunds)
-    if out is None:
-        return parsed
-    parsed.write.mode("overwrite").parquet(out)
-    return spark.read.schema(parsed.schema).parquet(out)
+    return write_and_read(parse_refunds(t.credit_refunds), out or new_output(spark, "refunds"))
