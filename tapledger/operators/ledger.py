@@ -11,11 +11,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapledger.functions.time import event_day, in_period
 from tapledger.model import Tables
 
 
+def _fixed_width(df: DataFrame, keys: list[str]) -> bool:
+    return all(isinstance(f.dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType,
+                                       T.TimestampNTZType))
+               for f in df.schema.fields if f.name not in keys)
+
+
+def _dedupe(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop copies, which are identical rows sharing ``keys``.
+
+    With only fixed-width payload columns, a hash aggregate on the keys
+    keeps the output partitioned by them (ready for joins on the keys).
+    String payloads would force a sort-based aggregate there, so those
+    rows are de-duplicated on all columns instead, which hash-aggregates
+    and gives the same rows because copies are identical.
+    """
+    return df.dropDuplicates(keys) if _fixed_width(df, keys) else df.distinct()
+
+
 def distinct_transactions(tx: DataFrame, *cols: str) -> DataFrame:
     """One row per ``txn_id``; optionally only ``cols`` (``txn_id`` is always kept).
 
@@ -24,7 +43,7 @@ def distinct_transactions(tx: DataFrame, *cols: str) -> DataFrame:
     if cols:
         keep = ["txn_id"] + [c for c in cols if c != "txn_id"]
         tx = tx.select(*keep)
-    return tx.dropDuplicates(["txn_id"])
+    return _dedupe(tx, ["txn_id"])
 
 
 def distinct_lines(items: DataFrame, *cols: str) -> DataFrame:
@@ -32,7 +51,7 @@ def distinct_lines(items: DataFrame, *cols: str) -> DataFrame:
     if cols:
         keep = ["txn_id", "line_no"] + [c for c in cols if c not in ("txn_id", "line_no")]
         items = items.select(*keep)
-    return items.dropDuplicates(["txn_id", "line_no"])
+    return _dedupe(items, ["txn_id", "line_no"])
 
 
 def ledger(t: Tables, *cols: str, period=None, where: Column | None = None) -> DataFrame:
