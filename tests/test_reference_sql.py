@@ -39,7 +39,7 @@ def test_every_reference_sql_has_a_query():
     assert set(SQL) <= set(QUERIES)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, data_dir, name, folder):
     path = f"{data_dir}/{folder}"
