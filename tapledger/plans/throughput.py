@@ -118,10 +118,14 @@ def transaction_totals(spark: SparkSession, source, period=None) -> DataFrame:
     return with_total(per, ["txn_type"], ["transaction_count"])
 
 
-def _hour_counts(t: Tables, period=None) -> DataFrame:
-    return _hourly(t, period).groupBy("hour").agg(
-        F.sum("count").alias("transaction_count"), F.sum("minutes_sum").alias("minutes_sum"),
-        F.sum("minutes_n").alias("minutes_n"))
+def _hour_counts(t: Tables, period=None, latency: bool = False) -> DataFrame:
+    """Per hour: transaction count and, with ``latency``, the latency sum and count."""
+    tx = ledger(t, "created_at", *(["processed_at"] if latency else []), period=period)
+    aggs = [F.count("*").alias("transaction_count")]
+    if latency:
+        minutes = minutes_between("created_at", "processed_at")
+        aggs += [F.sum(minutes).alias("minutes_sum"), F.count(minutes).alias("minutes_n")]
+    return tx.groupBy(hour_of("created_at").alias("hour")).agg(*aggs)
 
 
 def peak_hour(spark: SparkSession, source, period=None) -> DataFrame:
@@ -133,7 +137,7 @@ def peak_hour(spark: SparkSession, source, period=None) -> DataFrame:
 
 def peak_latency(spark: SparkSession, source, period=None, top_hours: int = 5) -> DataFrame:
     """Mean processing minutes over the ``top_hours`` busiest hours, weighted by transaction."""
-    h = _hour_counts(tables(spark, source), period)
+    h = _hour_counts(tables(spark, source), period, latency=True)
     top = h.orderBy(F.col("transaction_count").desc(), "hour").limit(int(top_hours))
     return top.agg(
         F.count("*").alias("hours_used"),
