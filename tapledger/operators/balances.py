@@ -79,19 +79,10 @@ def settled_balances(t: Tables) -> DataFrame:
     present in all of them. ``chip_type`` is null for chips missing from
     ``chips``.
     """
-    led = chip_ledger(t)
-    bank = chip_bank_refunds(t)
-    keys = (
-        t.chips.select("chip_id")
-        .unionByName(led.select("chip_id"))
-        .unionByName(bank.select("chip_id"))
-        .distinct()
-    )
-    out = (
-        keys.join(led, "chip_id", "left")
-        .join(bank, "chip_id", "left")
-        .join(t.chips.select("chip_id", "chip_type"), "chip_id", "left")
-    )
+    # Both aggregates are already partitioned by chip, so the first full
+    # outer join needs no further shuffle; only chips is shuffled for the second.
+    out = (chip_ledger(t).join(chip_bank_refunds(t), "chip_id", "full")
+           .join(t.chips.select("chip_id", "chip_type"), "chip_id", "full"))
     zero = F.lit(0).cast("long")
     ledger_balance = F.coalesce("ledger_balance", zero)
     last = F.coalesce("last_balance", ledger_balance)
