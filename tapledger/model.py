@@ -85,6 +85,10 @@ class Tables:
     spark: SparkSession
     root: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    # True when the ledger and its lines are known to hold no copies (for
+    # example the output of the cleaning job); queries then skip the
+    # de-duplication shuffle.
+    deduplicated: bool = False
 
     def get(self, name: str) -> DataFrame:
         if name not in self.frames:
@@ -93,8 +97,9 @@ class Tables:
             self.frames[name] = read_table(self.spark, self.root, name)
         return self.frames[name]
 
-    def with_frames(self, **frames: DataFrame) -> "Tables":
-        return Tables(self.spark, self.root, {**self.frames, **frames})
+    def with_frames(self, deduplicated: bool | None = None, **frames: DataFrame) -> "Tables":
+        flag = self.deduplicated if deduplicated is None else deduplicated
+        return Tables(self.spark, self.root, {**self.frames, **frames}, flag)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

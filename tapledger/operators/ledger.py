@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapledger.functions.time import event_day, in_period
-from tapledger.model import Tables
+from tapledger.functions.time import event_day, in_period, ntz
+from tapledger.model import DAY_START_HOUR, Tables
 
 
 def _fixed_width(df: DataFrame, keys: list[str]) -> bool:
@@ -54,15 +54,35 @@ def distinct_lines(items: DataFrame, *cols: str) -> DataFrame:
     return _dedupe(items, ["txn_id", "line_no"])
 
 
+def day_range(period, start_hour: int = DAY_START_HOUR) -> Column:
+    """Event days a ``[from, to)`` period can touch, for pruning day partitions."""
+    cond = F.lit(True)
+    if period:
+        lo, hi = period
+        if lo is not None:
+            cond = cond & (F.col("event_day") >= event_day(ntz(lo), start_hour))
+        if hi is not None:
+            cond = cond & (F.col("event_day") <= event_day(ntz(hi), start_hour))
+    return cond
+
+
 def ledger(t: Tables, *cols: str, period=None, where: Column | None = None) -> DataFrame:
     """Distinct transactions in ``period`` (on ``created_at``), filtered first.
 
     Filters run before the de-duplication: copies are identical, so the
-    result is the same, and the predicates reach the Parquet scan.
+    result is the same, and the predicates reach the Parquet scan. A ledger
+    stored by event day also gets the matching day-partition filter, and a
+    ledger known to be free of copies skips the de-duplication.
     """
     tx = t.transactions.where(in_period("created_at", period))
+    if period and "event_day" in tx.columns:
+        tx = tx.where(day_range(period))
     if where is not None:
         tx = tx.where(where)
+    if "event_day" in tx.columns and "event_day" not in cols:
+        tx = tx.drop("event_day")
+    if t.deduplicated:
+        return tx.select("txn_id", *[c for c in cols if c != "txn_id"]) if cols else tx
     return distinct_transactions(tx, *cols)
 
 
@@ -72,7 +92,15 @@ def order_lines(t: Tables, *line_cols: str, period=None, order_cols=("created_at
     Lines whose order is missing (or outside ``period``) are skipped.
     """
     orders = ledger(t, "txn_id", *order_cols, period=period, where=F.col("txn_type") == "order")
-    lines = distinct_lines(t.transaction_items, *line_cols) if line_cols else distinct_lines(t.transaction_items)
+    items = t.transaction_items
+    if "event_day" in items.columns:
+        if period:
+            items = items.where(day_range(period))
+        items = items.drop("event_day")
+    if t.deduplicated:
+        lines = items.select(*line_cols) if line_cols else items
+    else:
+        lines = distinct_lines(items, *line_cols) if line_cols else distinct_lines(items)
     return lines.join(orders, "txn_id")
 
 

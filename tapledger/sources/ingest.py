@@ -199,3 +199,19 @@ def store_ledger(df: DataFrame, out: str) -> None:
     """Write distinct transactions partitioned by event day (the layout ``merge_transactions`` expects)."""
     (distinct_transactions(df.select(*TRANSACTION_COLUMNS)).withColumn("event_day", event_day("created_at"))
      .write.mode("overwrite").partitionBy("event_day").parquet(out))
+
+
+def clean_tables(spark: SparkSession, store: str, source) -> Tables:
+    """Tables reading the ledger and lines from a ``clean_ledger`` store.
+
+    The store holds no copies and is partitioned by event day, so queries
+    on these tables skip the de-duplication shuffle and prune day
+    partitions from their period. Other tables come from ``source``.
+    """
+    t = tables(spark, source)
+    tx_schema = T.StructType(SCHEMAS["transactions"].fields + [T.StructField("event_day", T.DateType()),
+                                                                  T.StructField("line_count", T.LongType())])
+    line_schema = T.StructType(SCHEMAS["transaction_items"].fields + [T.StructField("event_day", T.DateType())])
+    tx = spark.read.schema(tx_schema).parquet(f"{store}/transactions").select(*TRANSACTION_COLUMNS, "event_day")
+    lines = spark.read.schema(line_schema).parquet(f"{store}/transaction_items").select(*LINE_COLUMNS, "event_day")
+    return t.with_frames(deduplicated=True, transactions=tx, transaction_items=lines)
