@@ -55,8 +55,9 @@ def test_clean_ledger_keeps_every_distinct_transaction(spark, sf):
     clean = ingest.clean_ledger(spark, sf, out)
     bad = spark.read.parquet(f"{out}/quarantine/transactions")
     total = distinct_transactions(tables(spark, sf).transactions).count()
-    assert clean.count() + bad.count() == total
+    kept = clean.count()
+    assert kept + bad.count() == total
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"type", "amount", "lines", "chip", "time"}
-    again = ingest.clean_ledger(spark, sf, out)
-    assert again.count() == clean.count()
     assert clean.where(F.col("line_count") < 0).count() == 0
+    # a re-run replaces the stored output instead of appending to it
+    assert ingest.clean_ledger(spark, sf, out).count() == kept
