@@ -108,16 +108,19 @@ def with_event_day(df: DataFrame, ts: str = "created_at", name: str = "event_day
     return df.withColumn(name, event_day(ts))
 
 
-def lookup(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Left join ``fact`` to ``dim`` on ``key`` where null keys bypass the join.
+# Null join keys are spread over this many shuffle keys (see ``lookup``).
+NULL_KEY_SPREAD = 1024
 
-    Null keys never match, but in a shuffled join they all hash to one
-    partition; with many chipless sales that partition would be a hot spot.
-    The two branches share the same upstream plan, so Spark reuses its
-    exchanges instead of computing it twice.
+
+def lookup(fact: DataFrame, dim: DataFrame, key: str, spread_by: str = "txn_id") -> DataFrame:
+    """Left join ``fact`` to ``dim`` on ``key`` without a hot partition for null keys.
+
+    Null keys never match, but a shuffled join hashes them all to one
+    partition; with many chipless sales that task would hold a large share
+    of the fact table. A second join column, 0 on the dimension and on
+    non-null keys and a hash of ``spread_by`` on null keys, spreads those
+    rows over many partitions while matches stay exactly the same.
     """
-    extra = [c for c in dim.columns if c != key]
-    keyed = fact.where(F.col(key).isNotNull()).join(dim, key, "left")
-    unkeyed = fact.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra])
-    return keyed.unionByName(unkeyed)
+    salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+    keyed = fact.withColumn("_spread", salt.cast("int"))
+    return keyed.join(dim.withColumn("_spread", F.lit(0)), [key, "_spread"], "left").drop("_spread")

@@ -45,3 +45,14 @@ def enrich_products(products: DataFrame, brand_rules: DataFrame) -> DataFrame:
 
 def enriched_products(t: Tables) -> DataFrame:
     return enrich_products(t.products, t.brand_rules)
+
+
+def flag_returnable(products: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """Set ``is_returnable`` from an explicit list of deposit-item ids (one column ``product_id``).
+
+    Flagging by id, never by name, keeps look-alike products (a souvenir cup
+    named like the deposit cup) unflagged.
+    """
+    ids = product_ids.select("product_id").distinct().withColumn("_listed", F.lit(True))
+    return products.join(ids, "product_id", "left").withColumn(
+        "is_returnable", F.coalesce(F.col("_listed"), F.lit(False))).drop("_listed").select(*products.columns)

@@ -133,3 +133,20 @@ def test_time_series_has_no_gaps(spark, small, width):
     s = throughput.time_series(spark, small, granularity_minutes=width)
     stats = s.agg(F.count("*").alias("n"), F.min("slot_start").alias("lo"), F.max("slot_start").alias("hi")).collect()[0]
     assert stats.n == (stats.hi - stats.lo) // dt.timedelta(minutes=width) + 1
+
+
+def test_normalizers_flag_failed_fields(spark):
+    from tapledger.sources.normalize import normalize_decimals, normalize_timestamps
+    df = spark.createDataFrame([("1 234,50", "20.07.2026 10:05"), ("n/a", ""), (None, "bad")], "a string, t string")
+    out = normalize_timestamps(normalize_decimals(df, ["a"]), ["t"]).collect()
+    assert [str(r.a) if r.a is not None else None for r in out] == ["1234.50", None, None]
+    assert out[0].t == dt.datetime(2026, 7, 20, 10, 5)
+    assert [r.failed_fields for r in out] == [[], ["a"], ["t"]]
+
+
+def test_flag_returnable_by_id(spark):
+    from tapledger.operators.products import flag_returnable
+    products = frame(spark, "products", [(1, "Cup (deposit)", None, 50, 1, None, False),
+                                         (2, "Cup - souvenir", "other", 90, 1, None, True)])
+    ids = spark.createDataFrame([(1,)], "product_id long")
+    assert {r.product_id: r.is_returnable for r in flag_returnable(products, ids).collect()} == {1: True, 2: False}
