@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapledger.functions.money import pct
+from tapledger.functions.time import event_day
 from tapledger.model import SALES_CATEGORIES, Tables, tables
 from tapledger.operators.balances import chip_ledger, settled_balances
 from tapledger.operators.commission import priced_lines
@@ -328,3 +329,18 @@ def revenue_breakdown(spark: SparkSession, source) -> DataFrame:
         F.lit(None).cast("long").alias("category_id"), "value", F.lit(False).alias("is_direct"))
     out = commission.unionByName(unclaimed).unionByName(tickets).unionByName(own)
     return out.select("grouped", "category", "category_id", F.col("value").cast("long"), "is_direct")
+
+
+def vendor_daily_settlement(spark: SparkSession, source, period=None) -> DataFrame:
+    """Sales, commission and payout per external vendor and event day, for daily payouts.
+
+    Days add up to ``vendor_settlement``; only vendor-days with lines appear.
+    """
+    t = tables(spark, source)
+    lines = priced_lines(t, "vendor_id", "amount", "commission", "created_at", period=period)
+    external = t.merchants.where(~F.col("is_organizer")).select("vendor_id", "legal_name")
+    per = lines.join(external, "vendor_id").groupBy(event_day("created_at").alias("event_day"), "vendor_id").agg(
+        F.sum("amount").cast("long").alias("sales"), F.sum("commission").cast("long").alias("commission"))
+    return per.join(external, "vendor_id").select(
+        "event_day", "vendor_id", "legal_name", "sales", "commission",
+        (F.col("sales") - F.col("commission")).alias("payout"))

@@ -80,3 +80,11 @@ def test_one_profile_per_chip(spark, sf):
     profiles = reports.build_customer_profiles(spark, sf)
     chips = tables(spark, sf).chips
     assert profiles.count() == chips.count() == profiles.select("chip_id").distinct().count()
+
+
+def test_daily_settlement_adds_up(spark, sf):
+    daily = cashflow.vendor_daily_settlement(spark, sf).groupBy("vendor_id").agg(
+        F.sum("sales").alias("sales"), F.sum("commission").alias("commission")).collect()
+    whole = {r.vendor_id: (r.sales, r.commission) for r in cashflow.vendor_settlement(spark, sf).collect()
+             if not r.is_total and (r.sales or r.commission)}
+    assert {r.vendor_id: (r.sales, r.commission) for r in daily} == whole
