@@ -23,19 +23,21 @@ def _fixed_width(df: DataFrame, keys: list[str]) -> bool:
                for f in df.schema.fields if f.name not in keys)
 
 
-def _dedupe(df: DataFrame, keys: list[str]) -> DataFrame:
+def _dedupe(df: DataFrame, keys: list[str], keyed: bool = False) -> DataFrame:
     """Drop copies, which are identical rows sharing ``keys``.
 
     With only fixed-width payload columns, a hash aggregate on the keys
     keeps the output partitioned by them (ready for joins on the keys).
     String payloads would force a sort-based aggregate there, so those
     rows are de-duplicated on all columns instead, which hash-aggregates
-    and gives the same rows because copies are identical.
+    and gives the same rows because copies are identical. ``keyed`` asks
+    for the key partitioning anyway, when a join on the keys follows and a
+    sort is cheaper than a second shuffle.
     """
-    return df.dropDuplicates(keys) if _fixed_width(df, keys) else df.distinct()
+    return df.dropDuplicates(keys) if keyed or _fixed_width(df, keys) else df.distinct()
 
 
-def distinct_transactions(tx: DataFrame, *cols: str) -> DataFrame:
+def distinct_transactions(tx: DataFrame, *cols: str, keyed: bool = False) -> DataFrame:
     """One row per ``txn_id``; optionally only ``cols`` (``txn_id`` is always kept).
 
     Projecting before the de-duplication keeps the shuffle narrow.
@@ -43,7 +45,7 @@ def distinct_transactions(tx: DataFrame, *cols: str) -> DataFrame:
     if cols:
         keep = ["txn_id"] + [c for c in cols if c != "txn_id"]
         tx = tx.select(*keep)
-    return _dedupe(tx, ["txn_id"])
+    return _dedupe(tx, ["txn_id"], keyed)
 
 
 def distinct_lines(items: DataFrame, *cols: str) -> DataFrame:
@@ -66,7 +68,7 @@ def day_range(period, start_hour: int = DAY_START_HOUR) -> Column:
     return cond
 
 
-def ledger(t: Tables, *cols: str, period=None, where: Column | None = None) -> DataFrame:
+def ledger(t: Tables, *cols: str, period=None, where: Column | None = None, keyed: bool = False) -> DataFrame:
     """Distinct transactions in ``period`` (on ``created_at``), filtered first.
 
     Filters run before the de-duplication: copies are identical, so the
@@ -83,7 +85,7 @@ def ledger(t: Tables, *cols: str, period=None, where: Column | None = None) -> D
         tx = tx.drop("event_day")
     if t.deduplicated:
         return tx.select("txn_id", *[c for c in cols if c != "txn_id"]) if cols else tx
-    return distinct_transactions(tx, *cols)
+    return distinct_transactions(tx, *cols, keyed=keyed)
 
 
 def order_lines(t: Tables, *line_cols: str, period=None, order_cols=("created_at", "chip_id")) -> DataFrame:

@@ -43,7 +43,7 @@ def item_commission(spark: SparkSession, source) -> DataFrame:
 def enrich_transactions(spark: SparkSession, source) -> DataFrame:
     """One row per transaction with its kind, chip type, event day and commission."""
     t = tables(spark, source)
-    tx = ledger(t, "chip_id", "txn_type", "payment_method", "place_id", "amount", "created_at")
+    tx = ledger(t, "chip_id", "txn_type", "payment_method", "place_id", "amount", "created_at", keyed=True)
     per_order = commission.priced_lines(t, "txn_id", "commission").groupBy("txn_id").agg(
         F.sum("commission").alias("commission"))
     tx = tx.join(per_order, "txn_id", "left")

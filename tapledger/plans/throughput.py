@@ -44,13 +44,16 @@ def time_series(spark: SparkSession, source, granularity_minutes: int = 60, day_
     if granularity_minutes not in GRANULARITIES:
         raise ValueError(f"granularity_minutes must be one of {GRANULARITIES}")
     t = tables(spark, source)
-    tx = ledger(t, "chip_id", "txn_type", "amount", "created_at", period=period)
+    tx = ledger(t, "chip_id", "txn_type", "amount", "created_at", period=period, keyed=True)
     comm = priced_lines(t, "txn_id", "commission", period=period).groupBy("txn_id").agg(
         F.sum("commission").alias("commission"))
     tx = tx.join(comm, "txn_id", "left")
-    tx = lookup(tx, t.chips.select("chip_id", "chip_type"), "chip_id")
+    # Only VIP chips matter here; their id set is a small share of all chips,
+    # so the join can broadcast it instead of shuffling the ledger by chip.
+    vip_chips = t.chips.where(F.col("chip_type") == "VIP").select("chip_id", F.lit(True).alias("is_vip")).distinct()
+    tx = lookup(tx, vip_chips, "chip_id")
     tx = tx.withColumn("slot_start", slot_start("created_at", granularity_minutes, day_start_hour))
-    vip = F.coalesce(F.col("chip_type") == "VIP", F.lit(False))
+    vip = F.coalesce(F.col("is_vip"), F.lit(False))
     order, topup = F.col("txn_type") == "order", F.col("txn_type") == "topup"
     per = tx.groupBy("slot_start").agg(
         F.count("*").alias("transaction_count"),

@@ -64,7 +64,7 @@ def validate_ledger(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFra
 
     Returns ``(clean, quarantined, clean_lines, quarantined_lines)``.
     """
-    tx = distinct_transactions(t.transactions)
+    tx = distinct_transactions(t.transactions, keyed=True)
     lines = distinct_lines(t.transaction_items)
     per_txn = lines.groupBy("txn_id").agg(F.count("*").alias("line_count"), F.sum("amount").alias("line_amount"))
     checked = tx.join(per_txn, "txn_id", "left").withColumns({
