@@ -17,21 +17,30 @@ from tapledger.operators.ledger import ledger
 from tapledger.sources.refunds import parse_refunds
 
 
-def chip_ledger(t: Tables, to=None) -> DataFrame:
-    """Per non-null chip: ledger balance, last recorded balance, top-up and order sums.
+LEDGER_COLUMNS = ("chip_id", "txn_type", "payment_method", "amount", "balance_after", "created_at")
+
+
+def chip_ledger(t: Tables, to=None, tx: DataFrame | None = None, extra: tuple = ()) -> DataFrame:
+    """Per chip: ledger balance, last recorded balance, top-up and order sums.
 
     One aggregation keyed by chip; its partial step collapses a hot chip
-    before the shuffle.
+    before the shuffle. ``tx`` may pass a de-duplicated ledger that still
+    holds chipless rows: they form one null-chip group whose balance
+    columns are zero (every balance aggregate requires a chip), so callers
+    can add ``extra`` aggregates over all rows in the same pass.
     """
-    tx = ledger(t, "chip_id", "txn_type", "amount", "balance_after", "created_at",
-                period=(None, to) if to is not None else None, where=F.col("chip_id").isNotNull())
-    is_topup, is_order = F.col("txn_type") == "topup", F.col("txn_type") == "order"
-    order_key = F.when(F.col("balance_after").isNotNull(), F.struct("created_at", "txn_id"))
+    if tx is None:
+        tx = ledger(t, "chip_id", "txn_type", "amount", "balance_after", "created_at",
+                    period=(None, to) if to is not None else None, where=F.col("chip_id").isNotNull())
+    chip = F.col("chip_id").isNotNull()
+    is_topup, is_order = chip & (F.col("txn_type") == "topup"), chip & (F.col("txn_type") == "order")
+    order_key = F.when(chip & F.col("balance_after").isNotNull(), F.struct("created_at", "txn_id"))
     return tx.groupBy("chip_id").agg(
         F.sum(F.when(is_topup & (F.col("amount") > 0), F.col("amount")).otherwise(0)).alias("topped_up"),
         F.sum(F.when(is_topup & (F.col("amount") < 0), -F.col("amount")).otherwise(0)).alias("onsite_refunded"),
         F.sum(F.when(is_order, F.col("amount")).otherwise(0)).alias("spent"),
         F.max_by("balance_after", order_key).alias("last_balance"),
+        *extra,
     ).withColumn("ledger_balance", F.col("topped_up") - F.col("onsite_refunded") - F.col("spent"))
 
 
@@ -71,22 +80,26 @@ def chip_balances(t: Tables, to=None, refunds_until=None) -> DataFrame:
     )
 
 
-def settled_balances(t: Tables) -> DataFrame:
+def settled_balances(t: Tables, led: DataFrame | None = None) -> DataFrame:
     """Whole-history balances of every chip known to chips, the ledger or refunds.
 
     A missing last balance counts as the ledger balance, so that the balance
     funnel adds up: every chip that contributes money to one stage is
     present in all of them. ``chip_type`` is null for chips missing from
-    ``chips``.
+    ``chips``. ``led`` may pass a ``chip_ledger`` result computed elsewhere; its
+    extra columns are passed through.
     """
     # Both aggregates are already partitioned by chip, so the first full
     # outer join needs no further shuffle; only chips is shuffled for the second.
-    out = (chip_ledger(t).join(chip_bank_refunds(t), "chip_id", "full")
+    led = chip_ledger(t) if led is None else led
+    out = (led.join(chip_bank_refunds(t), "chip_id", "full")
            .join(t.chips.select("chip_id", "chip_type"), "chip_id", "full"))
     zero = F.lit(0).cast("long")
     ledger_balance = F.coalesce("ledger_balance", zero)
     last = F.coalesce("last_balance", ledger_balance)
     bank_refunded = F.coalesce("bank_refunded", zero)
+    known = {"chip_id", "topped_up", "onsite_refunded", "spent", "last_balance", "ledger_balance"}
+    extra = [c for c in led.columns if c not in known]
     return out.select(
         "chip_id", "chip_type",
         F.coalesce("topped_up", zero).alias("topped_up"),
@@ -97,4 +110,5 @@ def settled_balances(t: Tables) -> DataFrame:
         (ledger_balance - last).alias("integrity_error"),
         bank_refunded.alias("bank_refunded"),
         (last - bank_refunded).alias("actual_balance"),
+        *extra,
     )

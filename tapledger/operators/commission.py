@@ -63,8 +63,8 @@ def item_commission(t: Tables) -> DataFrame:
         "txn_id", "line_no", "vendor_id", "deal_id", "commission_bp", "amount", "commission")
 
 
-def priced_lines(t: Tables, *cols: str, period=None) -> DataFrame:
+def priced_lines(t: Tables, *cols: str, period=None, orders: DataFrame | None = None) -> DataFrame:
     """Distinct order lines of orders in ``period`` with their commission."""
-    lines = order_lines(t, period=period)
+    lines = order_lines(t, period=period, orders=orders)
     out = with_commission(lines, t.deals)
     return out.select(*cols) if cols else out

@@ -88,12 +88,18 @@ def ledger(t: Tables, *cols: str, period=None, where: Column | None = None, keye
     return distinct_transactions(tx, *cols, keyed=keyed)
 
 
-def order_lines(t: Tables, *line_cols: str, period=None, order_cols=("created_at", "chip_id")) -> DataFrame:
+def order_lines(t: Tables, *line_cols: str, period=None, order_cols=("created_at", "chip_id"),
+                orders: DataFrame | None = None) -> DataFrame:
     """Distinct order lines with the ``created_at`` and ``chip_id`` of their order.
 
     Lines whose order is missing (or outside ``period``) are skipped.
+    ``orders`` may pass an already de-duplicated ledger (with ``txn_type``)
+    so that several parts of one query share a single scan and shuffle.
     """
-    orders = ledger(t, "txn_id", *order_cols, period=period, where=F.col("txn_type") == "order")
+    if orders is None:
+        orders = ledger(t, "txn_id", *order_cols, period=period, where=F.col("txn_type") == "order")
+    else:
+        orders = orders.where(F.col("txn_type") == "order").select("txn_id", *order_cols)
     items = t.transaction_items
     if "event_day" in items.columns:
         if period:

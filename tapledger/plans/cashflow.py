@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.money import pct
 from tapledger.functions.time import event_day
 from tapledger.model import SALES_CATEGORIES, Tables, tables
-from tapledger.operators.balances import chip_ledger, settled_balances
+from tapledger.operators.balances import LEDGER_COLUMNS, chip_ledger, settled_balances
 from tapledger.operators.commission import priced_lines
 from tapledger.operators.ledger import ledger, order_lines
 from tapledger.plans.common import stack, with_total
@@ -35,9 +35,9 @@ def sales_category(known=SALES_CATEGORIES) -> F.Column:
     return F.when(c.isin(*known), c).otherwise(F.lit("other"))
 
 
-def vendor_lines(t: Tables, period=None) -> DataFrame:
+def vendor_lines(t: Tables, period=None, tx: DataFrame | None = None) -> DataFrame:
     """Distinct order lines with product category, organizer flag and commission."""
-    lines = priced_lines(t, period=period).select("txn_id", "line_no", "product_id", "vendor_id", "amount", "commission")
+    lines = priced_lines(t, period=period, orders=tx).select("txn_id", "line_no", "product_id", "vendor_id", "amount", "commission")
     products = t.products.select("product_id", "category")
     vendors = t.merchants.select("vendor_id", "is_organizer")
     return lines.join(products, "product_id", "left").join(vendors, "vendor_id", "left")
@@ -120,11 +120,12 @@ def vendor_settlement(spark: SparkSession, source, period=None) -> DataFrame:
     return out.withColumn("payout", F.col("sales") - F.col("commission"))
 
 
-def _balance_totals(t: Tables) -> DataFrame:
-    b = settled_balances(t)
+def _balance_totals(t: Tables, led: DataFrame | None = None, extra: tuple = ()) -> DataFrame:
+    b = settled_balances(t, led)
     vip = F.col("chip_type") == "VIP"
     not_vip = ~F.coalesce(vip, F.lit(False))
     return b.agg(
+        *[_lsum(F.lit(True), c).alias(c) for c in extra],
         _lsum(F.lit(True), "topped_up").alias("topped_up"),
         _lsum(F.lit(True), "spent").alias("spent"),
         _lsum(F.lit(True), "onsite_refunded").alias("onsite_refunds"),
@@ -200,17 +201,25 @@ def _floor_share(share, col: str) -> F.Column:
 def cashflow_summary(spark: SparkSession, source, expense_share=1, unclaimed_share=1) -> DataFrame:
     """The one-row financial statement (whole history, minor units).
 
-    Three one-row aggregates (ledger, order lines, balances) are stacked
-    with ``unionByName`` and summed, so no join between them is needed.
+    Two one-row aggregates, one over chips (top-ups, chipless sales and
+    balances from a single pass over the ledger) and one over order lines,
+    are stacked with ``unionByName`` and summed, so no join between them is
+    needed.
     """
     t = tables(spark, source)
-    tx = ledger(t, "txn_type", "payment_method", "chip_id", "amount")
+    # One pass over the de-duplicated ledger, keyed by chip, yields both the
+    # statement's top-up and chipless-sale sums and every chip's balance.
     topup = (F.col("txn_type") == "topup") & (F.col("amount") > 0)
     non_chip = (F.col("txn_type") == "order") & F.col("chip_id").isNull()
-    ledger_part = tx.agg(
+    sums = (
         *[_lsum(topup & (F.col("payment_method") == m)).alias(f"top_up_{m}") for m in TOP_UP_METHODS],
         *[_lsum(non_chip & (F.col("payment_method") == m)).alias(f"non_chip_{m}") for m in ("card", "cash")],
     )
+    per_chip = chip_ledger(t, tx=ledger(t, *LEDGER_COLUMNS), extra=sums)
+    extra = tuple([f"top_up_{m}" for m in TOP_UP_METHODS] + ["non_chip_card", "non_chip_cash"])
+    chip_part = _balance_totals(t, per_chip, extra).select(
+        *extra, F.col("bank_refunds").alias("balance_unused_refunded"),
+        F.col("unclaimed").alias("balance_unused_unclaimed"))
     lines = vendor_lines(t)
     org = F.coalesce(F.col("is_organizer"), F.lit(False))
     ext_cat = sales_category(EXTERNAL_CATEGORIES)
@@ -220,9 +229,7 @@ def cashflow_summary(spark: SparkSession, source, expense_share=1, unclaimed_sha
         *[_lsum(org & (org_cat == c)).alias(f"vendor_organizer_sales_{c}") for c in ORGANIZER_CATEGORIES],
         _lsum(~org, "commission").alias("vendor_external_commission"),
     )
-    bal = _balance_totals(t).select(
-        F.col("bank_refunds").alias("balance_unused_refunded"), F.col("unclaimed").alias("balance_unused_unclaimed"))
-    parts = ledger_part.unionByName(lines_part, allowMissingColumns=True).unionByName(bal, allowMissingColumns=True)
+    parts = chip_part.unionByName(lines_part, allowMissingColumns=True)
     w = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in parts.columns])
 
     def add(*cols: str) -> F.Column:
