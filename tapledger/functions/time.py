@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tapledger.model import DAY_START_HOUR, DEFAULT_FIRST_DAY
 
-Period = "tuple[dt.datetime | str | None, dt.datetime | str | None] | None"
 
 
 def _c(col: "Column | str") -> Column:

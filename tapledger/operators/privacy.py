@@ -18,7 +18,7 @@ from tapledger.functions.text import normalized_email, uuid_token, vendor_core_n
 
 # Buckets used to number distinct values in parallel: values are numbered
 # within a hash bucket and offset by the sizes of the buckets before it.
-NUMBERING_BUCKETS = 64
+NUMBERING_BUCKETS = 1024
 
 
 def dense_numbers(values: DataFrame, col: str, buckets: int = NUMBERING_BUCKETS) -> DataFrame:
