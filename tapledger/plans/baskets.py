@@ -17,7 +17,7 @@ from tapledger.functions.money import pct
 from tapledger.model import Tables, tables
 from tapledger.operators.ledger import order_lines
 from tapledger.operators.products import enriched_products
-from tapledger.plans.common import rank_by, top_k
+from tapledger.plans.common import ranked
 
 
 def basket_brands(t: Tables, period=None, drop_returnables: bool = False) -> DataFrame:
@@ -50,8 +50,7 @@ def _pair_counts(pairs: DataFrame, k: int | None) -> DataFrame:
         combos.join(members.select(F.col("brand").alias("product1"), F.col("n").alias("product1_total_count")), "product1")
         .join(members.select(F.col("brand").alias("product2"), F.col("n").alias("product2_total_count")), "product2")
     )
-    out = out.withColumn("rank", rank_by(F.col("combination_count").desc(), "product1", "product2"))
-    out = top_k(out, k)
+    out = ranked(out, k, F.col("combination_count").desc(), "product1", "product2")
     # The basket total is one row; attaching it by a constant key keeps the
     # join an equi-join with a single-row build side.
     out = out.withColumn("_one", F.lit(1)).join(total.withColumn("_one", F.lit(1)), "_one")

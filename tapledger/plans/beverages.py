@@ -14,7 +14,7 @@ from tapledger.functions.time import hour_of
 from tapledger.model import BEVERAGE_CATEGORIES, Tables, tables
 from tapledger.operators.ledger import order_lines
 from tapledger.operators.products import enriched_products
-from tapledger.plans.common import rank_by
+from tapledger.plans.common import ranked
 
 ALCOHOLIC = ("beer", "wine", "spirits")
 
@@ -62,7 +62,7 @@ def category_consumption(spark: SparkSession, source, period=None) -> DataFrame:
     per = lines.groupBy("category").agg(F.sum("ml").cast("long").alias("ml"))
     per = per.select("category", (F.col("ml") / F.lit(1000.0)).alias("total_consumption_liters"),
                      pct("ml", F.sum("ml").over(Window.partitionBy())).alias("share"))
-    per = per.withColumn("rank", rank_by(F.col("total_consumption_liters").desc(), "category"))
+    per = ranked(per, None, F.col("total_consumption_liters").desc(), "category")
     return per.select("rank", "category", "total_consumption_liters", "share").orderBy("rank")
 
 
@@ -77,7 +77,7 @@ def _brands_of(spark: SparkSession, source, category: str, period=None) -> DataF
     per = brand_litres(tables(spark, source), period, (category,))
     per = per.select(F.col("brand").alias("subcategory"), (F.col("ml") / F.lit(1000.0)).alias("total_consumption_liters"),
                      "total_sold")
-    per = per.withColumn("rank", rank_by(F.col("total_consumption_liters").desc(), "subcategory"))
+    per = ranked(per, None, F.col("total_consumption_liters").desc(), "subcategory")
     return per.select("rank", "subcategory", "total_consumption_liters", "total_sold").orderBy("rank")
 
 
@@ -100,10 +100,10 @@ def leading_brand_share(spark: SparkSession, source, period=None) -> DataFrame:
     """The leading brand of each beverage category and its share of the category's litres."""
     per = brand_litres(tables(spark, source), period)
     by_cat = Window.partitionBy("category")
-    ranked = per.select(
+    leaders = per.select(
         "category", "brand", "ml", F.sum("ml").over(by_cat).alias("cat_ml"),
         F.row_number().over(by_cat.orderBy(F.col("ml").desc(), "brand")).alias("rn"))
-    return ranked.where(F.col("rn") == 1).select(
+    return leaders.where(F.col("rn") == 1).select(
         "category", "brand", (F.col("ml") / F.lit(1000.0)).alias("brand_liters"),
         ((F.col("cat_ml") - F.col("ml")) / F.lit(1000.0)).alias("rest_liters"),
         pct("ml", "cat_ml").alias("brand_share"))
@@ -126,9 +126,9 @@ def hourly_favourite_drink(spark: SparkSession, source, period=None, min_units:
     per = lines.groupBy(hour_of("created_at").alias("hour"), "brand", "is_alcoholic").agg(
         F.sum("quantity").cast("long").alias("units"))
     by_hour = Window.partitionBy("hour")
-    ranked = per.select(
+    leaders = per.select(
         "*", F.sum("units").over(by_hour).alias("hour_units"),
         F.row_number().over(by_hour.orderBy(F.col("units").desc(), "brand", "is_alcoholic")).alias("rn"))
-    return ranked.where((F.col("rn") == 1) & (F.col("hour_units") > F.lit(int(min_units)))).select(
+    return leaders.where((F.col("rn") == 1) & (F.col("hour_units") > F.lit(int(min_units)))).select(
         "hour", F.col("brand").alias("category"), "is_alcoholic", F.col("units").alias("hourly_count"),
         pct("units", "hour_units").alias("hour_percentage"))

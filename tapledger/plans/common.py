@@ -19,18 +19,17 @@ def with_total(per_group: DataFrame, keys: list[str], sums: list[str], flag: str
     return groups.select(*keys, flag, *sums).unionByName(total)
 
 
-def total_over(col: str) -> Column:
-    """Sum of ``col`` over the whole (small, already aggregated) frame."""
-    return F.sum(col).over(Window.partitionBy())
+def ranked(df: DataFrame, k: int | None, *order: "Column | str") -> DataFrame:
+    """Rows numbered 1..n in a total ``order`` as column ``rank``; only ranks <= ``k`` when given.
 
-
-def rank_by(*order: Column) -> Column:
-    """Dense 1..n numbering over a small aggregate in a total order."""
-    return F.row_number().over(Window.orderBy(*order)).cast("int")
-
-
-def top_k(df: DataFrame, k: int | None, rank_col: str = "rank") -> DataFrame:
-    return df if k is None else df.where(F.col(rank_col) <= k)
+    With ``k``, Spark's distributed top-k (each partition keeps its best
+    ``k`` rows before one merge) runs first, so the numbering window sees at
+    most ``k`` rows. Without ``k`` it numbers the whole frame, which callers
+    only pass once it is reduced to one row per catalogue entity.
+    """
+    if k is not None:
+        df = df.orderBy(*order).limit(int(k))
+    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def stack(rows: list[list[Column]], names: list[str]) -> Column:

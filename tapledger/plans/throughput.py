@@ -15,7 +15,7 @@ from tapledger.functions.time import hour_of, minutes_between, slot_start
 from tapledger.model import Tables, tables
 from tapledger.operators.commission import priced_lines
 from tapledger.operators.ledger import ledger, lookup, order_lines
-from tapledger.plans.common import rank_by, top_k, with_total
+from tapledger.plans.common import ranked, with_total
 
 GRANULARITIES = (1, 15, 30, 60, 1440)
 
@@ -160,14 +160,15 @@ def _place_ranking(tx: DataFrame, places: DataFrame, k: int | None, share_name:
         places.select("place_id", F.col("name").alias("entity")), "place_id", "left")
     whole = F.sum("transaction_count").over(Window.partitionBy())
     per = per.withColumn(share_name, pct("transaction_count", whole))
-    per = per.withColumn("rank", rank_by(F.col("transaction_count").desc(), F.col("entity").asc_nulls_last(), "place_id"))
-    cols = ["rank", "place_id", "entity", F.col("transaction_count").cast("long"), "customer_count"]
+    cols = ["place_id", "entity", F.col("transaction_count").cast("long").alias("transaction_count"), "customer_count"]
     if extra:
-        cols += [F.col("customer_hours").cast("long"), F.col("max_hourly_peak").cast("long"), share_name]
+        cols += [F.col("customer_hours").cast("long").alias("customer_hours"),
+                 F.col("max_hourly_peak").cast("long").alias("max_hourly_peak"), share_name]
     else:
-        cols += [F.col("max_hourly_peak").cast("long"),
+        cols += [F.col("max_hourly_peak").cast("long").alias("max_hourly_peak"),
                  (F.col("transaction_count") / F.col("active_hours")).alias("mean_hourly_load"), share_name]
-    return top_k(per.select(*cols), k).orderBy("rank")
+    out = ranked(per.select(*cols), k, F.col("transaction_count").desc(), F.col("entity").asc_nulls_last(), "place_id")
+    return out.select("rank", *[c for c in out.columns if c != "rank"]).orderBy("rank")
 
 
 def best_sale_places(spark: SparkSession, source, period=None, k: int | None = 10) -> DataFrame:
@@ -205,9 +206,9 @@ def best_vendors(spark: SparkSession, source, period=None, k: int | None = 10) -
         "vendor_id", "legal_name", "transaction_count", "customer_count",
         pct("transaction_count", "all_orders").alias("order_share"),
         pct("customer_count", "all_chips").alias("customer_share"))
-    per = per.withColumn("rank", rank_by(F.col("transaction_count").desc(), F.col("legal_name").asc_nulls_last(), "vendor_id"))
-    return top_k(per.select("rank", "vendor_id", "legal_name", "transaction_count", "customer_count",
-                            "order_share", "customer_share"), k).orderBy("rank")
+    per = ranked(per, k, F.col("transaction_count").desc(), F.col("legal_name").asc_nulls_last(), "vendor_id")
+    return per.select("rank", "vendor_id", "legal_name", "transaction_count", "customer_count",
+                      "order_share", "customer_share").orderBy("rank")
 
 
 def best_products(spark: SparkSession, source, period=None, k: int | None = 10) -> DataFrame:
@@ -220,10 +221,10 @@ def best_products(spark: SparkSession, source, period=None, k: int | None = 10)
         F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).cast("long").alias("sales_count"),
         F.coalesce(F.sum(F.when(F.col("quantity") < 0, F.col("quantity"))), F.lit(0)).cast("long").alias("refund_count"),
         F.count_distinct("chip_id").alias("customer_count"))
-    per = per.withColumn("rank", rank_by(F.col("sales_count").desc(), F.col("product_name").asc_nulls_last(),
-                                         F.col("category").asc_nulls_last()))
-    return top_k(per.select("rank", "product_name", "category", "transaction_count", "sales_count", "refund_count",
-                            "customer_count"), k).orderBy("rank")
+    per = ranked(per, k, F.col("sales_count").desc(), F.col("product_name").asc_nulls_last(),
+                 F.col("category").asc_nulls_last())
+    return per.select("rank", "product_name", "category", "transaction_count", "sales_count", "refund_count",
+                      "customer_count").orderBy("rank")
 
 
 def best_categories(spark: SparkSession, source, period=None) -> DataFrame:
