@@ -31,7 +31,9 @@ def volume_from_name(name: "Column | str") -> Column:
     """Volume in ml written in a product name, rounded half up; null when none is written."""
     num = F.regexp_extract(_c(name), VOLUME_PATTERN, 1)
     unit = F.lower(F.regexp_extract(_c(name), VOLUME_PATTERN, 2))
-    factor = F.when(unit == "l", 1000).when(unit == "dl", 100).when(unit == "cl", 10).when(unit == "ml", 1)
+    factor = F.lit(None)
+    for u, ml in UNIT_ML.items():
+        factor = F.when(unit == u, F.lit(ml)).otherwise(factor)
     value = F.regexp_replace(num, ",", ".").try_cast("decimal(38,6)") * factor
     return F.when(num != "", F.round(value, 0).try_cast("int"))
 
