@@ -31,3 +31,10 @@ def sf(data_dir) -> str:
 @pytest.fixture(scope="session")
 def small(data_dir) -> str:
     return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd(data_dir) -> str:
+    """Tables with nulls, repeated rows and repeated keys when present, else sf0.01."""
+    path = f"{data_dir}/odd"
+    return path if os.path.isdir(path) else f"{data_dir}/sf0.01"

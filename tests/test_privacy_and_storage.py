@@ -2,7 +2,6 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from tapledger.model import tables
@@ -11,11 +10,6 @@ from tapledger.sources import ingest
 from tapledger.sources.storage import new_output
 
 
-@pytest.fixture(scope="module")
-def odd(data_dir):
-    return f"{data_dir}/odd"
-
-
 def test_pseudonyms_are_consistent_and_dense(spark, odd):
     t = tables(spark, odd)
     labels = privacy.pseudonymize_names(spark, odd)
