@@ -29,6 +29,16 @@ def _lsum(cond, value="amount") -> F.Column:
     return F.coalesce(F.sum(F.when(cond, F.col(value))), F.lit(0)).cast("long")
 
 
+def _sum_if(cond: str, value: str = "amount") -> F.Column:
+    """``sum(value)`` over rows meeting the SQL condition ``cond``, 0 when none.
+
+    Wide statements build dozens of these; a SQL expression is parsed in
+    one call instead of one call per column operator, which keeps planning
+    fast.
+    """
+    return F.expr(f"CAST(coalesce(sum(CASE WHEN {cond} THEN {value} END), 0) AS BIGINT)")
+
+
 def sales_category(known=SALES_CATEGORIES) -> F.Column:
     """Money category of a line: null or unknown categories count as ``other``."""
     c = F.col("category")
@@ -69,12 +79,12 @@ def non_chip_sales(spark: SparkSession, source, period=None) -> DataFrame:
 def sales_by_seller_group(spark: SparkSession, source, period=None) -> DataFrame:
     """Net sales of the organizer and of external vendors by product category (two rows)."""
     t = tables(spark, source)
-    lines = vendor_lines(t, period).withColumn("cat", sales_category())
-    org = F.coalesce(F.col("is_organizer"), F.lit(False))
+    lines = vendor_lines(t, period).select(
+        "amount", sales_category().alias("cat"), F.coalesce(F.col("is_organizer"), F.lit(False)).alias("org"))
     sums = []
-    for side, cond in (("organizer", org), ("external", ~org)):
-        sums.append(_lsum(cond).alias(f"{side}__total"))
-        sums += [_lsum(cond & (F.col("cat") == c)).alias(f"{side}__{c}") for c in SALES_CATEGORIES]
+    for side, cond in (("organizer", "org"), ("external", "NOT org")):
+        sums.append(_sum_if(cond).alias(f"{side}__total"))
+        sums += [_sum_if(f"{cond} AND cat = '{c}'").alias(f"{side}__{c}") for c in SALES_CATEGORIES]
     wide = lines.agg(*sums)
     names = ["source", "total", *SALES_CATEGORIES]
     rows = [[F.lit(side), F.col(f"{side}__total"), *[F.col(f"{side}__{c}") for c in SALES_CATEGORIES]]
@@ -122,17 +132,16 @@ def vendor_settlement(spark: SparkSession, source, period=None) -> DataFrame:
 
 def _balance_totals(t: Tables, led: DataFrame | None = None, extra: tuple = ()) -> DataFrame:
     b = settled_balances(t, led)
-    vip = F.col("chip_type") == "VIP"
-    not_vip = ~F.coalesce(vip, F.lit(False))
+    vip, not_vip = "chip_type = 'VIP'", "chip_type IS DISTINCT FROM 'VIP'"
     return b.agg(
-        *[_lsum(F.lit(True), c).alias(c) for c in extra],
-        _lsum(F.lit(True), "topped_up").alias("topped_up"),
-        _lsum(F.lit(True), "spent").alias("spent"),
-        _lsum(F.lit(True), "onsite_refunded").alias("onsite_refunds"),
-        _lsum(F.lit(True), "bank_refunded").alias("bank_refunds"),
-        _lsum(F.coalesce(vip, F.lit(False)), "actual_balance").alias("vip_leftover"),
-        _lsum(F.lit(True), "integrity_error").alias("integrity_errors"),
-        _lsum(not_vip, "actual_balance").alias("unclaimed"),
+        *[_sum_if("true", c).alias(c) for c in extra],
+        _sum_if("true", "topped_up").alias("topped_up"),
+        _sum_if("true", "spent").alias("spent"),
+        _sum_if("true", "onsite_refunded").alias("onsite_refunds"),
+        _sum_if("true", "bank_refunded").alias("bank_refunds"),
+        _sum_if(vip, "actual_balance").alias("vip_leftover"),
+        _sum_if("true", "integrity_error").alias("integrity_errors"),
+        _sum_if(not_vip, "actual_balance").alias("unclaimed"),
     )
 
 
@@ -209,34 +218,30 @@ def cashflow_summary(spark: SparkSession, source, expense_share=1, unclaimed_sha
     t = tables(spark, source)
     # One pass over the de-duplicated ledger, keyed by chip, yields both the
     # statement's top-up and chipless-sale sums and every chip's balance.
-    topup = (F.col("txn_type") == "topup") & (F.col("amount") > 0)
-    non_chip = (F.col("txn_type") == "order") & F.col("chip_id").isNull()
+    topup = "txn_type = 'topup' AND amount > 0"
+    non_chip = "txn_type = 'order' AND chip_id IS NULL"
     sums = (
-        *[_lsum(topup & (F.col("payment_method") == m)).alias(f"top_up_{m}") for m in TOP_UP_METHODS],
-        *[_lsum(non_chip & (F.col("payment_method") == m)).alias(f"non_chip_{m}") for m in ("card", "cash")],
+        *[_sum_if(f"{topup} AND payment_method = '{m}'").alias(f"top_up_{m}") for m in TOP_UP_METHODS],
+        *[_sum_if(f"{non_chip} AND payment_method = '{m}'").alias(f"non_chip_{m}") for m in ("card", "cash")],
     )
     per_chip = chip_ledger(t, tx=ledger(t, *LEDGER_COLUMNS), extra=sums)
     extra = tuple([f"top_up_{m}" for m in TOP_UP_METHODS] + ["non_chip_card", "non_chip_cash"])
     chip_part = _balance_totals(t, per_chip, extra).select(
         *extra, F.col("bank_refunds").alias("balance_unused_refunded"),
         F.col("unclaimed").alias("balance_unused_unclaimed"))
-    lines = vendor_lines(t)
-    org = F.coalesce(F.col("is_organizer"), F.lit(False))
-    ext_cat = sales_category(EXTERNAL_CATEGORIES)
-    org_cat = sales_category(ORGANIZER_CATEGORIES)
+    lines = vendor_lines(t).select(
+        "amount", "commission", F.coalesce(F.col("is_organizer"), F.lit(False)).alias("org"),
+        sales_category(EXTERNAL_CATEGORIES).alias("ext_cat"), sales_category(ORGANIZER_CATEGORIES).alias("org_cat"))
     lines_part = lines.agg(
-        *[_lsum(~org & (ext_cat == c)).alias(f"vendor_external_sales_{c}") for c in EXTERNAL_CATEGORIES],
-        *[_lsum(org & (org_cat == c)).alias(f"vendor_organizer_sales_{c}") for c in ORGANIZER_CATEGORIES],
-        _lsum(~org, "commission").alias("vendor_external_commission"),
+        *[_sum_if(f"NOT org AND ext_cat = '{c}'").alias(f"vendor_external_sales_{c}") for c in EXTERNAL_CATEGORIES],
+        *[_sum_if(f"org AND org_cat = '{c}'").alias(f"vendor_organizer_sales_{c}") for c in ORGANIZER_CATEGORIES],
+        _sum_if("NOT org", "commission").alias("vendor_external_commission"),
     )
     parts = chip_part.unionByName(lines_part, allowMissingColumns=True)
-    w = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in parts.columns])
+    w = parts.agg(*[_sum_if("true", c).alias(c) for c in parts.columns])
 
     def add(*cols: str) -> F.Column:
-        out = F.lit(0).cast("long")
-        for c in cols:
-            out = out + F.col(c)
-        return out
+        return F.expr(" + ".join(cols))
 
     w = w.withColumns({
         "top_up_total": add(*[f"top_up_{m}" for m in TOP_UP_METHODS]),
@@ -248,7 +253,7 @@ def cashflow_summary(spark: SparkSession, source, expense_share=1, unclaimed_sha
     w = w.withColumns({
         "event_finances": add("top_up_total", "non_chip_total"),
         "vendor_sales": add("vendor_external_sales", "vendor_organizer_sales"),
-        "vendor_external_payout": F.col("vendor_external_sales") - F.col("vendor_external_commission"),
+        "vendor_external_payout": F.expr("vendor_external_sales - vendor_external_commission"),
         "vendor_organizer_expenses": _floor_share(expense_share, "vendor_organizer_sales"),
         "balance_unused_unclaimed_organizer": _floor_share(unclaimed_share, "balance_unused_unclaimed"),
     })
