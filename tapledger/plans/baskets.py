@@ -10,6 +10,7 @@ the number or size of orders.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tapledger.model import Tables, tables
 from tapledger.operators.ledger import order_lines
 from tapledger.operators.products import enriched_products
 from tapledger.plans.common import ranked
+from tapledger.sources.storage import shared_dir
 
 
 def basket_brands(t: Tables, period=None, drop_returnables: bool = False) -> DataFrame:
@@ -82,15 +84,23 @@ def frequent_brand_sets(spark: SparkSession, source, min_support: float = 0.01)
     """
     from pyspark.ml.fpm import FPGrowth
 
+    shared_dir(spark)
     pairs = basket_brands(tables(spark, source))
-    baskets = pairs.groupBy("txn_id").agg(F.collect_set("brand").alias("items"))
-    n = baskets.count()
-    if n == 0:
-        return spark.createDataFrame([], "brands array<string>, size int, basket_count bigint, support double")
-    # FP-growth compares against ceil(min_support x n); a hair lower threshold
-    # plus the exact filter below keeps the rule "count >= min_support x n".
-    model = FPGrowth(itemsCol="items", minSupport=max(float(min_support) - 1e-9, 0.0), minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.where(F.col("freq") >= F.lit(float(min_support) * n))
-    return sets.select(
-        F.array_sort("items").alias("brands"), F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("basket_count"), (F.col("freq") / F.lit(float(n))).alias("support"))
+    # One row per basket, persisted so counting and fitting read it once.
+    baskets = pairs.groupBy("txn_id").agg(F.collect_set("brand").alias("items")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = baskets.count()
+        if n == 0:
+            return spark.createDataFrame([], "brands array<string>, size int, basket_count bigint, support double")
+        # FP-growth compares against ceil(min_support x n); a hair lower threshold
+        # plus the exact filter below keeps the rule "count >= min_support x n".
+        model = FPGrowth(itemsCol="items", minSupport=max(float(min_support) - 1e-9, 0.0), minConfidence=1.0).fit(baskets)
+        sets = model.freqItemsets.where(F.col("freq") >= F.lit(float(min_support) * n))
+        result = sets.select(
+            F.array_sort("items").alias("brands"), F.size("items").cast("int").alias("size"),
+            F.col("freq").cast("long").alias("basket_count"), (F.col("freq") / F.lit(float(n))).alias("support"))
+        # The frequent sets are few; writing them to the shared checkpoint
+        # folder ends their lineage so the baskets can be released here.
+        return result.checkpoint(eager=True)
+    finally:
+        baskets.unpersist()
