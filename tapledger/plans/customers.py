@@ -18,6 +18,9 @@ from tapledger.operators.profiles import chip_account_profile, chip_refund_profi
 
 ONSITE_TOPUP_METHODS = ("card", "cash", "vip")
 
+# Salt values spreading one chip's rows in joins followed by per-chip work.
+CHIP_SALTS = 16
+
 
 def daily_attendance(spark: SparkSession, source, period=None) -> DataFrame:
     """Active chips per event day and the running count of distinct chips seen so far.
@@ -171,8 +174,17 @@ def time_to_first_transaction(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     tx = ledger(t, "chip_id", "txn_type", "created_at", where=F.col("chip_id").isNotNull())
     reg = tx.where(F.col("txn_type") == "chip_register").groupBy("chip_id").agg(F.min("created_at").alias("reg_at"))
-    acts = tx.where(F.col("txn_type") != "chip_register").join(reg, "chip_id").where(F.col("created_at") >= F.col("reg_at"))
-    first = acts.groupBy("chip_id").agg(F.min("created_at").alias("first"), F.min("reg_at").alias("reg_at"))
+    # A single chip may carry a large share of all rows. Its rows are spread
+    # over salt values and the one-row-per-chip registration side is repeated
+    # for every salt, so the join and the first minimum never put one chip's
+    # rows into one task; the second minimum sees at most one row per salt.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(CHIP_SALTS - 1))).alias("salt")
+    acts = tx.where(F.col("txn_type") != "chip_register").withColumn(
+        "salt", F.pmod(F.xxhash64("txn_id"), F.lit(CHIP_SALTS)).cast("int"))
+    matched = acts.join(reg.select("chip_id", "reg_at", salts), ["chip_id", "salt"]).where(
+        F.col("created_at") >= F.col("reg_at"))
+    partial = matched.groupBy("chip_id", "salt").agg(F.min("created_at").alias("first"), F.min("reg_at").alias("reg_at"))
+    first = partial.groupBy("chip_id").agg(F.min("first").alias("first"), F.min("reg_at").alias("reg_at"))
     minutes = F.floor(F.timestamp_diff("MICROSECOND", "reg_at", "first") / F.lit(60_000_000.0)).cast("long")
     per_chip = first.select("chip_id", minutes.alias("minutes")).join(
         t.chips.select("chip_id", "chip_type"), "chip_id", "left")

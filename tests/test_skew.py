@@ -44,3 +44,21 @@ def test_hot_chip_and_resent_copies(spark):
     assert totals == {"order": 2300, "topup": 1, None: 2301}
     series = throughput.time_series(spark, t, 1440).agg(F.sum("regular_order_count"), F.sum("vip_order_count")).collect()[0]
     assert tuple(series) == (2300, 0)
+
+
+def test_time_to_first_transaction_with_a_hot_chip(spark):
+    # made-up ledger: chip 1 registers, then makes 3000 orders; chip 2 registers twice
+    from tapledger.plans import customers
+    t0 = dt.datetime(2026, 7, 16, 12)
+    rows = [(1, 41, 1, 1, "chip_register", None, None, 0, 0, t0, None),
+            (2, 41, 2, 1, "chip_register", None, None, 0, 0, t0 + dt.timedelta(minutes=5), None),
+            (3, 41, 2, 1, "chip_register", None, None, 0, 0, t0 + dt.timedelta(minutes=1), None),
+            (4, 41, 2, 1, "topup", "cash", None, 100, 100, t0, None),
+            (5, 41, 2, 1, "order", "chip", None, 50, 50, t0 + dt.timedelta(minutes=9, seconds=59), None)]
+    rows += [(100 + i, 41, 1, 1, "order", "chip", None, 10, None, t0 + dt.timedelta(minutes=3, seconds=i), None)
+             for i in range(3000)]
+    out = {(r.chip_type, r.is_total): r for r in customers.time_to_first_transaction(spark, _tables(spark, rows)).collect()}
+    assert out[("Regular", False)].max_minutes == 3
+    assert out[("VIP", False)].max_minutes == 8
+    total = out[(None, True)]
+    assert (total.chip_count, total.mean_minutes, total.median_minutes, total.mode_minutes) == (2, 5.5, 5.5, 3)
