@@ -5,9 +5,9 @@ import os
 import pytest
 
 from tapledger.operators import profiles
-from tapledger.plans import baskets, beverages, cashflow, customers, enrich, throughput
+from tapledger.plans import baskets, beverages, cashflow, customers, enrich, privacy, throughput
 from tapledger.plans.reference_sql import reference_sql
-from tapledger.sources import refunds
+from tapledger.sources import ingest, refunds
 from tests.compare import differences
 
 QUERIES = {
@@ -31,6 +31,9 @@ QUERIES = {
         "filter_period", "business_day", "item_commission", "enrich_transactions", "program_activity", "chip_balances")},
     **{n: getattr(profiles, n) for n in ("chip_activity", "chip_spend_stats", "chip_refund_profile", "chip_account_profile")},
     "clean_refund_export": refunds.clean_refund_export,
+    "enrich_products": enrich.enrich_products,
+    "anonymize_tables": privacy.anonymize_tables,
+    **{n: getattr(ingest, n) for n in ("load_tables", "clean_ledger", "event_subset", "materialize_hourly_summary")},
 }
 
 SQL = reference_sql()
