@@ -356,3 +356,37 @@ def vendor_daily_settlement(spark: SparkSession, source, period=None) -> DataFra
     return per.join(external, "vendor_id").select(
         "event_day", "vendor_id", "legal_name", "sales", "commission",
         (F.col("sales") - F.col("commission")).alias("payout"))
+
+
+DAILY_FLOW_COLUMNS = (
+    "top_up_online", "top_up_card", "top_up_cash", "top_up_vip", "top_up_total", "non_chip_card", "non_chip_cash",
+    "non_chip_total", "vendor_external_sales", "vendor_organizer_sales", "vendor_external_commission",
+)
+
+
+def cashflow_by_day(spark: SparkSession, source, period=None) -> DataFrame:
+    """The statement's money flows per event day: top-ups, chipless sales, vendor sales and commission.
+
+    Every column is additive, so the days add up to the whole-event
+    statement; balances are stocks, not flows, and are left out. One row per
+    event day with any flow.
+    """
+    t = tables(spark, source)
+    tx = ledger(t, "chip_id", "txn_type", "payment_method", "amount", "created_at", period=period)
+    topup = "txn_type = 'topup' AND amount > 0"
+    non_chip = "txn_type = 'order' AND chip_id IS NULL"
+    flows = tx.groupBy(event_day("created_at").alias("event_day")).agg(
+        *[_sum_if(f"{topup} AND payment_method = '{m}'").alias(f"top_up_{m}") for m in TOP_UP_METHODS],
+        *[_sum_if(f"{non_chip} AND payment_method = '{m}'").alias(f"non_chip_{m}") for m in ("card", "cash")])
+    lines = priced_lines(t, "vendor_id", "amount", "commission", "created_at", period=period).join(
+        t.merchants.select("vendor_id", F.coalesce(F.col("is_organizer"), F.lit(False)).alias("org")), "vendor_id", "left")
+    sales = lines.groupBy(event_day("created_at").alias("event_day")).agg(
+        _sum_if("NOT coalesce(org, false)").alias("vendor_external_sales"),
+        _sum_if("coalesce(org, false)").alias("vendor_organizer_sales"),
+        _sum_if("NOT coalesce(org, false)", "commission").alias("vendor_external_commission"))
+    days = flows.join(sales, "event_day", "full")
+    zero = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in days.columns if c != "event_day"}
+    days = days.withColumns(zero).withColumns({
+        "top_up_total": F.expr(" + ".join(f"top_up_{m}" for m in TOP_UP_METHODS)),
+        "non_chip_total": F.expr("non_chip_card + non_chip_cash")})
+    return days.select("event_day", *DAILY_FLOW_COLUMNS)

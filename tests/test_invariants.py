@@ -88,3 +88,10 @@ def test_daily_settlement_adds_up(spark, sf):
     whole = {r.vendor_id: (r.sales, r.commission) for r in cashflow.vendor_settlement(spark, sf).collect()
              if not r.is_total and (r.sales or r.commission)}
     assert {r.vendor_id: (r.sales, r.commission) for r in daily} == whole
+
+
+def test_days_add_up_to_the_statement(spark, sf, statement):
+    days = cashflow.cashflow_by_day(spark, sf)
+    sums = days.agg(*[F.sum(c).alias(c) for c in days.columns if c != "event_day"]).collect()[0].asDict()
+    for column, value in sums.items():
+        assert value == statement[column], column

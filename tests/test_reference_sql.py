@@ -13,7 +13,7 @@ from tests.compare import differences
 QUERIES = {
     **{n: getattr(cashflow, n) for n in (
         "topups_by_method", "non_chip_sales", "sales_by_seller_group", "organizer_sales_groups", "vendor_settlement",
-        "vendor_daily_settlement",
+        "vendor_daily_settlement", "cashflow_by_day",
         "balance_funnel", "balance_integrity", "unused_balance_split", "cashflow_summary", "organizer_revenue",
         "ticket_sales", "revenue_breakdown", "cashflow_edges")},
     **{n: getattr(throughput, n) for n in (
