@@ -320,12 +320,20 @@ def revenue_breakdown(spark: SparkSession, source) -> DataFrame:
     """Revenue sources as rows: commission by vendor, unclaimed credit by chip type,
     tickets by type and organizer sales by category."""
     t = tables(spark, source)
-    lines = vendor_lines(t)
-    external = lines.where(~F.coalesce(F.col("is_organizer"), F.lit(False)))
-    commission = external.groupBy("vendor_id").agg(F.sum("commission").alias("value")).join(
-        t.merchants.select("vendor_id", "legal_name"), "vendor_id", "left").select(
-        F.lit("commission").alias("grouped"), F.col("legal_name").alias("category"),
-        F.col("vendor_id").alias("category_id"), "value", F.lit(True).alias("is_direct"))
+    # One aggregation over the order lines serves both line-based parts: an
+    # external vendor's line adds its commission to the vendor's row, an
+    # organizer line its amount to its category's row.
+    org = F.coalesce(F.col("is_organizer"), F.lit(False))
+    keyed = vendor_lines(t).select(
+        F.when(org, F.lit("own_sales")).otherwise(F.lit("commission")).alias("grouped"),
+        F.when(~org, F.col("vendor_id")).alias("category_id"),
+        F.when(org, F.coalesce(F.col("category"), F.lit("other"))).alias("own_category"),
+        F.when(org, F.col("amount")).otherwise(F.col("commission")).alias("value"))
+    per = keyed.groupBy("grouped", "category_id", "own_category").agg(F.sum("value").alias("value"))
+    lines_part = per.join(t.merchants.select(F.col("vendor_id").alias("category_id"), "legal_name"), "category_id", "left")
+    lines_part = lines_part.select(
+        "grouped", F.coalesce("own_category", "legal_name").alias("category"), "category_id", "value",
+        (F.col("grouped") == "commission").alias("is_direct"))
     bal = settled_balances(t).where(F.col("chip_type").isNotNull() & (F.col("chip_type") != "VIP"))
     unclaimed = t.chips.select("chip_type").where(F.col("chip_type") != "VIP").distinct().join(
         bal.groupBy("chip_type").agg(F.sum("actual_balance").alias("value")), "chip_type", "left").select(
@@ -335,11 +343,7 @@ def revenue_breakdown(spark: SparkSession, source) -> DataFrame:
     tickets = ticket_sales(spark, t).select(
         F.lit("tickets").alias("grouped"), F.col("ticket_type").alias("category"),
         F.col("ticket_type_id").alias("category_id"), F.col("revenue").alias("value"), F.lit(False).alias("is_direct"))
-    own = lines.where(F.coalesce(F.col("is_organizer"), F.lit(False))).withColumn(
-        "cat", F.coalesce(F.col("category"), F.lit("other"))).groupBy("cat").agg(F.sum("amount").alias("value")).select(
-        F.lit("own_sales").alias("grouped"), F.col("cat").alias("category"),
-        F.lit(None).cast("long").alias("category_id"), "value", F.lit(False).alias("is_direct"))
-    out = commission.unionByName(unclaimed).unionByName(tickets).unionByName(own)
+    out = lines_part.unionByName(unclaimed).unionByName(tickets)
     return out.select("grouped", "category", "category_id", F.col("value").cast("long"), "is_direct")
 
 
