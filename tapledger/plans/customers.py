@@ -93,12 +93,14 @@ def card_schemes(spark: SparkSession, source) -> DataFrame:
     """Card payments by scheme, overall and by channel (online, onsite)."""
     t = tables(spark, source)
     tx = ledger(t, "txn_type", "payment_method", "card_brand", "amount", where=F.col("amount") > 0)
-    onsite = tx.where(F.col("payment_method") == "card").select(F.lit("onsite").alias("channel"), "card_brand")
-    online_topups = tx.where((F.col("txn_type") == "topup") & (F.col("payment_method") == "online")
-                             & F.col("card_brand").isNotNull()).select(F.lit("online").alias("channel"), "card_brand")
+    # One pass over the ledger: each card payment gets its channel, others none.
+    channel = (F.when(F.col("payment_method") == "card", F.lit("onsite"))
+               .when((F.col("txn_type") == "topup") & (F.col("payment_method") == "online")
+                     & F.col("card_brand").isNotNull(), F.lit("online")))
+    ledger_cards = tx.select(channel.alias("channel"), "card_brand").where(F.col("channel").isNotNull())
     online_orders = t.online_orders.where(F.col("payment_method") == "card").select(
         F.lit("online").alias("channel"), "card_brand")
-    payments = onsite.unionByName(online_topups).unionByName(online_orders)
+    payments = ledger_cards.unionByName(online_orders)
     by_channel = payments.groupBy("channel", "card_brand").agg(F.count("*").alias("payment_count"))
     overall = by_channel.groupBy("card_brand").agg(F.sum("payment_count").cast("long").alias("payment_count"))
     return overall.select(F.lit(False).alias("by_channel"), F.lit(None).cast("string").alias("channel"), "card_brand",
