@@ -49,3 +49,20 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(throughput.peak_hour(spark, small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<txn_id:bigint,created_at:timestamp_ntz>" in scan
+
+
+def test_hot_chip_join_is_salted(spark, small):
+    from tapledger.plans import customers
+    plan = _plan(customers.time_to_first_transaction(spark, small))
+    assert "salt" in plan
+
+
+def test_null_chip_keys_are_spread(spark, small):
+    plan = _plan(enrich.enrich_transactions(spark, small))
+    assert "_spread" in plan
+
+
+def test_statement_scans_each_fact_once_per_need(spark, small):
+    plan = _plan(cashflow.cashflow_summary(spark, small))
+    assert plan.count("transactions.parquet") == 2
+    assert plan.count("transaction_items.parquet") == 1
