@@ -26,7 +26,8 @@ from tapledger.sources.storage import shared_dir
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# Buckets of the chip-state table; an upsert rewrites only the buckets it touches.
+# Default buckets of the chip-state table; an upsert rewrites only the buckets
+# it touches, so large states want more buckets (about one per 256 MB of state).
 CHIP_STATE_BUCKETS = 16
 
 
@@ -108,7 +109,7 @@ def upsert_chip_state(table: str, buckets: int = CHIP_STATE_BUCKETS):
 
 
 def stream_chip_balances(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, buckets: int = CHIP_STATE_BUCKETS) -> DataFrame:
     """Upsert each chip's transaction count, latest activity and latest recorded balance.
 
     The latest balance is ordered by ``(created_at, txn_id)``, so a late row
@@ -120,6 +121,6 @@ def stream_chip_balances(spark: SparkSession, folder: str, table: str, checkpoin
     agg = tx.groupBy("chip_id").agg(
         F.count("*").alias("txn_count"), F.max("created_at").alias("last_created_at"),
         F.max_by("balance_after", order_key).alias("last_balance"))
-    _run(agg, "update", upsert_chip_state(table), checkpoint, "chip_balances")
+    _run(agg, "update", upsert_chip_state(table, buckets), checkpoint, "chip_balances")
     return spark.read.schema(CHIP_STATE_SCHEMA).parquet(table).select(
         "chip_id", "txn_count", "last_created_at", "last_balance")
