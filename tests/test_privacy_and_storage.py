@@ -92,3 +92,24 @@ def test_load_tables_counts(spark, odd):
     counts = {r.table_name: r.row_count for r in ingest.load_tables(spark, odd, new_output(spark, "test-load")).collect()}
     t = tables(spark, odd)
     assert counts == {name: t.get(name).count() for name in counts} and len(counts) == 12
+
+
+def test_hourly_rebuild_replaces_only_requested_days(spark, small, sf):
+    out = new_output(spark, "test-hourly-days")
+    before = {(r.event_day, r.hour, r.txn_type): r for r in ingest.materialize_hourly_summary(spark, small, out).collect()}
+    day = max(k[0] for k in before)
+    after = {(r.event_day, r.hour, r.txn_type): r
+             for r in ingest.materialize_hourly_summary(spark, sf, out, days=[day.isoformat()]).collect()}
+    assert {k: v for k, v in after.items() if k[0] != day} == {k: v for k, v in before.items() if k[0] != day}
+    fresh = {(r.event_day, r.hour, r.txn_type): r
+             for r in ingest.materialize_hourly_summary(spark, sf, new_output(spark, "test-hourly-fresh")).collect()}
+    assert {k: v for k, v in after.items() if k[0] == day} == {k: v for k, v in fresh.items() if k[0] == day}
+
+
+def test_cluster_settings_scale_partitions_with_input():
+    from tapledger.session import cluster_conf
+    small_conf = cluster_conf(input_bytes=10 * 2**30, executor_cores=1000)
+    big_conf = cluster_conf(input_bytes=100 * 2**40, executor_cores=1000)
+    assert int(small_conf["spark.sql.shuffle.partitions"]) == 2000
+    assert int(big_conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert big_conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
