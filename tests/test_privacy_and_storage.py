@@ -113,3 +113,20 @@ def test_cluster_settings_scale_partitions_with_input():
     assert int(small_conf["spark.sql.shuffle.partitions"]) == 2000
     assert int(big_conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
     assert big_conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_merge_inserts_new_rows_once(spark):
+    import datetime as dt
+
+    from tapledger.model import frame
+    # made-up ledger rows: two stored, a late row, a resent copy and a changed copy of a stored id
+    t0 = dt.datetime(2026, 7, 17, 20)
+    row = lambda i, amount, minutes: (i, 41, 1, 1, "order", "chip", None, amount, None,
+                                      t0 + dt.timedelta(minutes=minutes), None)
+    stored = frame(spark, "transactions", [row(1, 100, 0), row(2, 200, 5)])
+    out = new_output(spark, "test-merge")
+    ingest.store_ledger(stored, out)
+    batch = frame(spark, "transactions", [row(3, 300, -2000), row(3, 300, -2000), row(2, 999, 5)])
+    first = {r.txn_id: r.amount for r in ingest.merge_transactions(spark, out, batch).collect()}
+    again = {r.txn_id: r.amount for r in ingest.merge_transactions(spark, out, batch).collect()}
+    assert first == again == {1: 100, 2: 200, 3: 300}
