@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.llm import bpe, neighbours, toxicity, vector_links
+from tapledger.llm import bpe, jaccard, neighbours, toxicity, vector_links
 from tapledger.llm.frames import part_of, small
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -69,3 +69,8 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every embedding whose id is divisible by 100."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 75 percent of their five-word shingles."""
+    return jaccard.link_documents(table(spark, folder, "documents"), threshold=75)
