@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.llm import bpe, jaccard, neighbours, toxicity, vector_links
+from tapledger.llm import bpe, html, jaccard, mixing, neighbours, quality, toxicity, vector_links
 from tapledger.llm.frames import part_of, small
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -74,3 +74,38 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 75 percent of their five-word shingles."""
     return jaccard.link_documents(table(spark, folder, "documents"), threshold=75)
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return html.extract(table(spark, folder, "pages"), ["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
+
+
+# Each source is repeated at most this often when documents are mixed.
+REPETITION = 2.0
+
+
+def token_estimate():
+    """A text's tokens at four bytes each, at least one for any text."""
+    return F.coalesce(F.ceil(F.octet_length("text") / 4), F.lit(0))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of an evened-out mix of sources, each as often as it appears, without their texts."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", token_estimate().alias("n_tokens"))
+    return mixing.mix(docs, F.col("n_tokens"), repetition=REPETITION)
+
+
+def quality_views(docs: DataFrame, labels: DataFrame) -> quality.Views:
+    """Classifiers learned from labelled documents and about as many without a label."""
+    known = labelled_texts(docs, labels, "quality", quality.MAX_LABELLED).select("doc_id", "quality")
+    share = min(1.0, quality.MAX_UNLABELLED / max(1, docs.count()))
+    other = docs.where(part_of(share, F.lit("unlabelled"), "doc_id")).join(labels.select("doc_id").distinct(), "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))
+    return quality.learn(docs.join(small(known, quality.MAX_LABELLED), "doc_id").unionByName(other))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, and whether it is kept."""
+    docs = table(spark, folder, "documents")
+    scored = quality.score(docs, quality_views(docs, table(spark, folder, "labels")))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
