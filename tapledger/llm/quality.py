@@ -2,7 +2,8 @@
 
 One classifier sees what a text is made of, the other what is known about
 the page: language, source, length and layout. In each round, each marks the
-unlabelled documents it is surest about, and the other learns from them.
+unlabelled documents it is surest about, and the other learns from them; how
+sure it must be is read off labelled documents.
 The two are then calibrated on labelled documents that neither has seen,
 combined, and applied to all documents.
 """
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tapledger.llm import logistic
 from tapledger.llm.arrow import slabs
@@ -25,8 +27,8 @@ from tapledger.llm.words import flat_text, mix, ngram_hashes, word_hashes
 # Documents to learn from, at most about, of each kind.
 MAX_LABELLED, MAX_UNLABELLED = 12_000, 6_000
 ROUNDS = 3
-# Part of the unlabelled documents that a view may label in a round, and how sure it must be.
-TAUGHT, SURE = 0.1, 0.95
+# Part of the unlabelled documents that a view may give a label in a round, and how often such labels must be right.
+TAUGHT, RIGHT = 0.1, 0.99
 PAIRS, NAMES = 128, 24
 
 
@@ -77,6 +79,21 @@ def _inputs(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(*more, "text", F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"))
 
 
+def _surest(x: np.ndarray, fit: np.ndarray, label: int, pool: np.ndarray, apart: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Unlabelled rows that a classifier may label: as sure as it has to be to be right on the labelled rows set apart."""
+    side = 2 * label - 1
+    sure = side * logistic.probability(x[apart], fit)
+    order = np.argsort(-sure, kind="stable")
+    right = np.cumsum(truth[order] == label) / np.arange(1, len(order) + 1)
+    enough = np.flatnonzero(right >= RIGHT)
+    enough = enough[enough >= 19]
+    if not len(enough):
+        return pool[:0]
+    p = side * logistic.probability(x[pool], fit)
+    found = np.flatnonzero(p >= sure[order[enough[-1]]])
+    return pool[found[np.argsort(-p[found], kind="stable")][:int(TAUGHT * len(pool)) + 1]]
+
+
 def learn(sample: DataFrame) -> Views:
     """Fit the views on ``sample``: documents with ``quality`` 1, 0 or, for unlabelled ones, null.
 
@@ -105,20 +122,19 @@ def learn(sample: DataFrame) -> Views:
         fits = [logistic.fit(v[rows], label.astype(float), ridge=5.0, steps=8) for v, (rows, label) in zip(views, taught)]
         lessons = []
         for v, fit in zip(views, fits):
-            p = logistic.probability(v[pool], fit)
-            sure = np.flatnonzero(np.maximum(p, 1 - p) >= SURE)
-            sure = sure[np.argsort(-np.abs(p[sure] - 0.5), kind="stable")][:int(TAUGHT * len(pool)) + 1]
-            lessons.append((pool[sure], (p[sure] > 0.5).astype(int)))
+            sure = [(rows, np.full(len(rows), label)) for label in (0, 1) for rows in [_surest(v, fit, label, pool, apart, y[apart])]]
+            lessons.append(tuple(map(np.concatenate, zip(*sure))))
         taught = [(np.concatenate([rows, new]), np.concatenate([label, marks])) for (rows, label), (new, marks) in zip(taught, reversed(lessons))]
     both = np.column_stack([v[apart] @ f[:-1] + f[-1] for v, f in zip(views, fits)]).clip(-15, 15)
     return Views(middle, spread, fits, logistic.fit(both, y[apart].astype(float)))
 
 
 def score(docs: DataFrame, views: Views, key: str = "doc_id") -> DataFrame:
-    """``(key, score)``: the chance that a document is good, for null and empty texts too."""
+    """``(key, score)``: the chance that a document is good, for null and empty texts too. ``key`` may be a column of any type."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slabs(batches, "text"):
             both = np.column_stack([((x - m) / s) @ f[:-1] + f[-1] for x, m, s, f in zip(_features(batch), views.middle, views.spread, views.fits)])
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(logistic.probability(both.clip(-15, 15), views.joint))], names=["key", "score"])
 
-    return _inputs(docs, F.col(key).alias("key")).mapInArrow(run, f"key {docs.schema[key].dataType.simpleString()}, score double").withColumnRenamed("key", key)
+    kind = StructType([StructField("key", docs.schema[key].dataType), StructField("score", DoubleType())])
+    return _inputs(docs, F.col(key).alias("key")).mapInArrow(run, kind).withColumnRenamed("key", key)

@@ -13,13 +13,14 @@ is judged by the same measure as a short one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tapledger.llm import logistic
 from tapledger.llm.arrow import slabs
@@ -122,16 +123,16 @@ def evidence(batch: pa.RecordBatch, models: Models) -> np.ndarray:
     return out
 
 
-def _measured(docs: DataFrame, models: Models, kind: str, keep: list[str], finish) -> DataFrame:
+def _measured(docs: DataFrame, models: Models, names: list[str], keep: list[str], finish: Callable) -> DataFrame:
+    """The ``keep`` columns and the doubles that ``finish`` makes of each text's evidence."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slabs(batches, "text"):
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), *finish(evidence(batch, shared.value), shared.value)],
-                                             names=[*keep, *(c.split()[0] for c in kind.split(", "))])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), *map(pa.array, finish(evidence(batch, shared.value)))], names=[*keep, *names])
 
-    head = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*keep, "text").mapInArrow(run, f"{head}, {kind}")
+    kind = StructType([*(docs.schema[c] for c in keep), *(StructField(n, DoubleType()) for n in names)])
+    return docs.select(*keep, "text").mapInArrow(run, kind)
 
 
 def learn(labelled: DataFrame, docs: DataFrame) -> Models:
@@ -162,13 +163,11 @@ def learn(labelled: DataFrame, docs: DataFrame) -> Models:
     share = corpus / np.where(word, max(1, shared.get(-1, 1)), max(1, shared.get(-2, 1)))
     left = np.array([s[1] / s[0] if (s := sums.get(k)) is not None else np.ones(2) for k in (True, False)])
     models = Models(known, np.maximum(n - DISCOUNT, 0) / totals / share, np.maximum(left, 1e-3))
-    seen = columns(_measured(labelled.where("not counted"), models, "best double, mean double", ["toxic"],
-                             lambda x, _: (pa.array(x[:, 0]), pa.array(x[:, 1]))))
+    seen = columns(_measured(labelled.where("not counted"), models, ["best", "mean"], ["toxic"], lambda x: x.T))
     models.fit = logistic.fit(np.column_stack([seen["best"], seen["mean"]]), (seen["toxic"] == 1).astype(float), ridge=0.01)
     return models
 
 
-def score(docs: DataFrame, models: Models, keep: list[str] | None = None) -> DataFrame:
-    """``keep`` columns (default ``doc_id``) and ``score``, the chance that a text is toxic. Null and empty texts get one, too."""
-    return _measured(docs, models, "score double", keep or ["doc_id"],
-                     lambda x, m: (pa.array(logistic.probability(x, m.fit)),))
+def score(docs: DataFrame, models: Models, key: str = "doc_id") -> DataFrame:
+    """``(key, score)``: the chance that a text is toxic, for null and empty texts too. ``key`` may be a column of any type."""
+    return _measured(docs, models, ["score"], [key], lambda x: [logistic.probability(x, models.fit)])
