@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.llm import bpe, html, jaccard, mixing, neighbours, quality, toxicity, vector_links
+from tapledger.llm import bpe, chat, html, jaccard, mixing, neighbours, quality, toxicity, vector_links
 from tapledger.llm.frames import part_of, small
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -109,3 +109,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scored = quality.score(docs, quality_views(docs, table(spark, folder, "labels")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of all conversations in a legal order of roles, rendered for training."""
+    return chat.format_chats(table(spark, folder, "conversations"))
