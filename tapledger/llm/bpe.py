@@ -33,7 +33,7 @@ _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
 _SHORT_SPLIT = f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 _BEYOND = re.compile("[^\\x00-\u024f]")
 # Pieces that a task remembers before it starts afresh.
-MAX_PIECES = 700_000
+MAX_PIECES = 350_000
 # Ranks below this are merged as arrays.
 BULK_RANKS = 12000
 
