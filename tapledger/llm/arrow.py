@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes that a task works on at a time; one longer text is taken alone.
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 2 << 20
 
 
 def slabs(batches: Iterator[pa.RecordBatch], column: str, most: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,9 @@ _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
 _SHORT_SPLIT = f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 _BEYOND = re.compile("[^\\x00-\u024f]")
 # Pieces that a task remembers before it starts afresh.
-MAX_PIECES = 350_000
+MAX_PIECES = 150_000
+# Text bytes encoded at a time, and new pieces merged at a time.
+SLAB, NEW_PIECES = 1 << 20, 30_000
 # Ranks below this are merged as arrays.
 BULK_RANKS = 12000
 
@@ -196,7 +198,9 @@ class Encoder:
         before = len(self.known)
         items = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
         if len(self.known) > before:
-            self.learn([p.encode() for p in islice(self.known, before, None)])
+            new = islice(self.known, before, None)
+            while part := [p.encode() for p in islice(new, NEW_PIECES)]:
+                self.learn(part)
         ids, ends = gather(self.pool, self.starts, items)
         return ids, ends[counts]
 
@@ -222,7 +226,7 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
     """One row ``(key, token_ids)`` per row of ``docs``; null and empty texts have no ids. Repeated keys stay apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
-        for batch in slabs(batches, "text"):
+        for batch in slabs(batches, "text", SLAB):
             ids, ends = encoder.encode(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["key"], lists(pa.array(ids), ends)], names=[key, "token_ids"])
 
