@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,17 @@ def slabs(batches: Iterator[pa.RecordBatch], column: str, most: int = SLAB_BYTES
             b = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + most, side="right")))
             yield batch.slice(a, b - a)
             a = b
+        del batch
+        release()
+
+
+def release() -> None:
+    """Give freed memory back to the system, as Python workers outlive their tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def gather(pool: np.ndarray, starts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
@@ -46,24 +46,31 @@ class Vocabulary:
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         size = max(self.ranks.values()) + 1
-        self.tokens = [b""] * size
+        tokens = [b""] * size
         for token, rank in self.ranks.items():
-            self.tokens[rank] = token
+            tokens[rank] = token
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)])
-        self.pool = np.frombuffer(b"".join(self.tokens), np.uint8)
-        self.starts = np.concatenate([np.zeros(1, np.int64), np.cumsum([len(t) for t in self.tokens])])
-        # What two neighbouring tokens merge to, by left << 32 | right.
+        self.pool = np.frombuffer(b"".join(tokens), np.uint8)
+        self.starts = np.concatenate([np.zeros(1, np.int64), np.cumsum([len(t) for t in tokens])])
+
+    @cached_property
+    def merges(self) -> dict[int, int]:
+        """What two neighbouring tokens merge to, by ``left << 32 | right``."""
         get = self.ranks.get
-        self.merges = {left << 32 | right: rank for token, rank in self.ranks.items() for i in range(1, len(token))
-                       if (left := get(token[:i])) is not None and (right := get(token[i:])) is not None}
-        pairs = np.array(sorted(self.merges.items()), np.int64).reshape(-1, 2)
-        self.pairs, self.results = pairs[:, 0].copy(), pairs[:, 1].copy()
+        return {left << 32 | right: rank for token, rank in self.ranks.items() for i in range(1, len(token))
+                if (left := get(token[:i])) is not None and (right := get(token[i:])) is not None}
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The same as sorted keys and their ranks."""
+        return np.array(sorted(self.merges.items()), np.int64).reshape(-1, 2).T.copy()
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ranks that neighbouring tokens merge to, -1 where they don't or where there is no neighbour (-1)."""
         key = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.results[at], -1)
+        pairs, ranks = self.table
+        at = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
+        return np.where((pairs[at] == key) & (left >= 0) & (right >= 0), ranks[at], -1)
 
     def replay(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces end to end, and the number of each piece's ids.
@@ -160,7 +167,7 @@ def _apart(spots: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts, remembering the pieces met so far."""
+    """Encodes texts, remembering the pieces met so far. One lasts for a task."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -205,17 +212,6 @@ class Encoder:
         return ids, ends[counts]
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(ranks: bytes) -> Vocabulary:
-    return Vocabulary(ranks)
-
-
-@lru_cache(maxsize=2)
-def _encoder(ranks: bytes) -> Encoder:
-    """One encoder for all tasks that a Python worker runs."""
-    return Encoder(_vocabulary(ranks))
-
-
 def read_ranks(path: str) -> bytes:
     """The content of a rank file, to be handed to :func:`encode` and :func:`decode`."""
     with open(path, "rb") as f:
@@ -225,7 +221,7 @@ def read_ranks(path: str) -> bytes:
 def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row ``(key, token_ids)`` per row of ``docs``; null and empty texts have no ids. Repeated keys stay apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks)
+        encoder = Encoder(Vocabulary(ranks))
         for batch in slabs(batches, "text", SLAB):
             ids, ends = encoder.encode(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["key"], lists(pa.array(ids), ends)], names=[key, "token_ids"])
@@ -237,7 +233,7 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
 def decode(encoded: DataFrame, ranks: bytes, key: str = "doc_id") -> DataFrame:
     """``(key, token_ids, decoded)``: the bytes that each row's ids stand for; null counts as no ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks)
+        vocabulary = Vocabulary(ranks)
         for whole in batches:
             for a in range(0, whole.num_rows, 500):
                 batch = whole.slice(a, 500)
