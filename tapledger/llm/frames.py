@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapledger.sources.storage import shared_dir
+
 # Rows of a few numbers that may be sent to every executor (some tens of MB).
 BROADCAST_ROWS = 1_000_000
 
@@ -15,10 +17,7 @@ BROADCAST_ROWS = 1_000_000
 def ready(spark: SparkSession) -> None:
     """Let ``checkpoint()`` write to the folder that the cluster names in ``spark.checkpoint.dir``."""
     if not spark.sparkContext.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
 def cut(df: DataFrame) -> DataFrame:
