@@ -39,8 +39,8 @@ def price(col: "Column | str") -> Column:
 def _short(x: Column) -> Column:
     def scaled(div: int, unit: str) -> Column:
         v = F.bround(x / div, 1)
-        whole = v == F.floor(v)
-        return F.concat(F.when(whole, F.floor(v).cast("long").cast("string")).otherwise(v.cast("string")), F.lit(unit))
+        whole = x % div == 0
+        return F.concat(F.when(whole, F.floor(v).cast("long").cast("string")).otherwise(F.format_string("%.1f", v)), F.lit(unit))
     a = F.abs(x)
     return (F.when(a >= 1_000_000, scaled(1_000_000, "M")).when(a >= 1_000, scaled(1_000, "K"))
             .otherwise(F.bround(x, 0).cast("long").cast("string")))
@@ -68,7 +68,7 @@ def duration(minutes: "Column | str") -> Column:
     """``H h M min``, ``M min S s``, ``M min`` or ``S s`` from fractional minutes, truncating."""
     total_s = F.floor(_c(minutes).cast("double") * 60).cast("long")
     h, m, s = F.floor(total_s / 3600).cast("long"), F.floor(F.pmod(total_s, F.lit(3600)) / 60).cast("long"), F.pmod(total_s, F.lit(60))
-    return (F.when(total_s.isNull(), F.lit("0 min"))
+    return (F.when(total_s.isNull() | (total_s == 0), F.lit("0 min"))
             .when(h > 0, F.format_string("%d h %d min", h, m))
             .when((m > 0) & (s > 0), F.format_string("%d min %d s", m, s))
             .when(m > 0, F.format_string("%d min", m))
@@ -80,6 +80,11 @@ def percent(col: "Column | str") -> Column:
     return F.coalesce(F.concat(F.format_number(F.bround(_c(col).cast("double"), 1), 1), F.lit(" %")), F.lit("0.0%"))
 
 
+def date(col: "Column | str", time: bool = False) -> Column:
+    """``dd.MM.``, with ``time`` also ``HH:mm``; null stays null."""
+    return F.date_format(_c(col), "dd.MM. HH:mm" if time else "dd.MM.")
+
+
 def event_time(col: "Column | str", first_day: "dt.date | str" = DEFAULT_FIRST_DAY, days: int = EVENT_DAYS) -> Column:
     """``Day N HH:00`` during the event, ``dd.MM. HH:00`` outside it; null stays null."""
     ts = _c(col)
@@ -92,5 +97,5 @@ def event_time(col: "Column | str", first_day: "dt.date | str" = DEFAULT_FIRST_D
 
 FORMATS = {
     "number": number, "price": price, "short_number": short_number, "short_price": short_price,
-    "volume": volume, "duration": duration, "percent": percent, "event_time": event_time,
+    "volume": volume, "duration": duration, "percent": percent, "event_time": event_time, "date": date,
 }

@@ -64,7 +64,7 @@ def day_range(period, start_hour: int = DAY_START_HOUR) -> Column:
         if lo is not None:
             cond = cond & (F.col("event_day") >= event_day(ntz(lo), start_hour))
         if hi is not None:
-            cond = cond & (F.col("event_day") <= event_day(ntz(hi), start_hour))
+            cond = cond & (F.col("event_day") <= event_day(F.timestamp_add("MICROSECOND", F.lit(-1), ntz(hi)), start_hour))
     return cond
 
 

@@ -88,7 +88,7 @@ def chip_refund_profile(spark: SparkSession, source) -> DataFrame:
 def chip_account_profile(spark: SparkSession, source) -> DataFrame:
     """Account email domain, country and source; latest online order's method, card and source.
 
-    One row per chip that has an account or at least one online order.
+    One row per chip of ``chips`` that has an account or at least one online order.
     """
     t = tables(spark, source)
     accounts = t.accounts.select(
@@ -97,7 +97,7 @@ def chip_account_profile(spark: SparkSession, source) -> DataFrame:
     with_account = t.chips.select("chip_id", "account_id").join(accounts, "account_id").drop("account_id")
     latest = F.struct(F.col("payment_method").alias("eo_method"), F.col("card_brand").alias("eo_card_brand"),
                       F.col("request_source").alias("eo_source"))
-    orders = t.online_orders.where(F.col("chip_id").isNotNull()).groupBy("chip_id").agg(
+    orders = t.online_orders.join(t.chips.select("chip_id"), "chip_id", "left_semi").groupBy("chip_id").agg(
         F.max_by(latest, F.struct("created_at", "order_id")).alias("eo")).select("chip_id", "eo.*")
     return with_account.join(orders, "chip_id", "full").select(
         "chip_id", "a_email_domain", "a_country", "a_source", "eo_method", "eo_card_brand", "eo_source")
@@ -105,7 +105,7 @@ def chip_account_profile(spark: SparkSession, source) -> DataFrame:
 
 PROFILE_COLUMNS = (
     "chip_id", "chip_type", "is_blocked",
-    "ledger_balance", "last_balance", "integrity_error", "bank_refunded", "actual_balance",
+    "last_balance", "actual_balance",
     "reg_at", "first_trx", "last_trx", "t_count", "days_active", "hours_active",
     "o_count", "o_total", "o_max", "o_mean", "o_mode", "os_mean", "os_mode",
     "tu_count", "tu_total", "tu_max", "tu_mean", "tu_mode", "tu_card_brand",

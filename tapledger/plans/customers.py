@@ -194,7 +194,7 @@ def time_to_first_transaction(spark: SparkSession, source) -> DataFrame:
 
     def stats(df: DataFrame, keys: list[str]) -> DataFrame:
         return df.groupBy(*keys).agg(
-            F.sum("c").cast("long").alias("chip_count"),
+            F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("chip_count"),
             (F.sum(F.col("minutes") * F.col("c")) / F.sum("c")).alias("mean_minutes"),
             F.max_by("minutes", F.struct(F.col("c"), -F.col("minutes"))).alias("mode_minutes"),
             F.percentile("minutes", 0.5, F.col("c")).alias("median_minutes"),
@@ -202,8 +202,7 @@ def time_to_first_transaction(spark: SparkSession, source) -> DataFrame:
 
     per_type = stats(counts, ["chip_type"]).withColumn("is_total", F.lit(False))
     total_counts = counts.groupBy("minutes").agg(F.sum("c").alias("c"))
-    total = stats(total_counts.withColumn("chip_type", F.lit(None).cast("string")), ["chip_type"]).withColumn(
-        "is_total", F.lit(True))
+    total = stats(total_counts, []).withColumns({"chip_type": F.lit(None).cast("string"), "is_total": F.lit(True)})
     return per_type.unionByName(total).select("chip_type", "is_total", "chip_count", "mean_minutes", "mode_minutes",
                                               "median_minutes", "max_minutes")
 

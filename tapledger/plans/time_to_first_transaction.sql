@@ -12,7 +12,7 @@ mode_all AS (SELECT minutes AS mode_minutes FROM tot_cnt ORDER BY c DESC, minute
 per AS (SELECT chip_type, false AS is_total, count(*) AS chip_count, avg(minutes) AS mean_minutes,
                median(minutes)::DOUBLE AS median_minutes, max(minutes) AS max_minutes FROM pc GROUP BY 1),
 al AS (SELECT NULL::VARCHAR AS chip_type, true AS is_total, count(*) AS chip_count, avg(minutes) AS mean_minutes,
-              median(minutes)::DOUBLE AS median_minutes, max(minutes) AS max_minutes FROM pc HAVING count(*) > 0)
+              median(minutes)::DOUBLE AS median_minutes, max(minutes) AS max_minutes FROM pc)
 SELECT per.chip_type, per.is_total, per.chip_count, per.mean_minutes, mode_t.mode_minutes, per.median_minutes, per.max_minutes
 FROM per LEFT JOIN mode_t ON mode_t.chip_type IS NOT DISTINCT FROM per.chip_type
 UNION ALL

@@ -149,8 +149,8 @@ def hourly_summary(tx: DataFrame) -> DataFrame:
 def materialize_hourly_summary(spark: SparkSession, source, out: str | None = None, days=None) -> DataFrame:
     """Rebuild the stored hourly summary for ``days`` (all when none) and return the whole store.
 
-    Only the partitions of the requested event days are replaced (dynamic
-    partition overwrite); the days' ``created_at`` ranges reach the scan.
+    Only the partitions of the requested event days are replaced, also where
+    a day has no rows any more; the days' ``created_at`` ranges reach the scan.
     Rebuilding from the same input is idempotent, so a stopped run can
     simply be repeated.
     """
@@ -167,8 +167,13 @@ def materialize_hourly_summary(spark: SparkSession, source, out: str | None = No
             cond = cond | ((F.col("created_at") >= start) & (F.col("created_at") < F.timestamp_add("DAY", F.lit(1), start)))
         tx = tx.where(cond)
     summary = hourly_summary(distinct_transactions(tx))
-    (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (summary.write.mode("overwrite").option("partitionOverwriteMode", "static" if days is None else "dynamic")
      .partitionBy("event_day").parquet(out))
+    if days is not None:
+        found = {r[0] for r in tx.select(event_day("created_at")).distinct().collect()}
+        for d in ds:
+            if d not in found:  # a day without rows has no partition to replace the old one with
+                summary.drop("event_day").limit(0).write.mode("overwrite").parquet(f"{out}/event_day={d}")
     return spark.read.schema(summary.schema).parquet(out).select(*summary.columns)
 
 
@@ -198,7 +203,8 @@ def merge_transactions(spark: SparkSession, stored: str, batch: DataFrame) -> Da
 def store_ledger(df: DataFrame, out: str) -> None:
     """Write distinct transactions partitioned by event day (the layout ``merge_transactions`` expects)."""
     (distinct_transactions(df.select(*TRANSACTION_COLUMNS)).withColumn("event_day", event_day("created_at"))
-     .write.mode("overwrite").partitionBy("event_day").parquet(out))
+     .hint("rebalance", F.col("event_day"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_day").parquet(out))
 
 
 def clean_tables(spark: SparkSession, store: str, source) -> Tables:

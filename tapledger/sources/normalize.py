@@ -28,10 +28,14 @@ def normalize_timestamps(df: DataFrame, cols: list[str], failed: str = "failed_f
 
 
 def normalize_decimals(df: DataFrame, cols: list[str], scale: int = 2, failed: str = "failed_fields") -> DataFrame:
-    """Parse formatted decimal text (``1 234,50``) into exact ``decimal(38, scale)`` values."""
+    """Parse formatted decimal text (``1 234,50``) into exact ``decimal(38, scale)`` values.
+
+    Text with more decimals than ``scale`` counts as failed, as it would lose
+    digits or hold a thousands separator.
+    """
     def parse(c: str) -> F.Column:
         t = F.regexp_replace(strip_ws(c), "[ \u00a0\u202f]", "")
-        ok = t.rlike(r"^[+-]?\d+([.,]\d+)?$")
+        ok = t.rlike(rf"^[+-]?\d+([.,]\d{{1,{max(1, int(scale))}}})?$")
         return F.when(ok, F.regexp_replace(t, ",", ".").try_cast(f"decimal(38,{int(scale)})"))
     parsed = {c: parse(c) for c in cols}
     failures = [F.when(~blank(c) & parsed[c].isNull(), F.lit(c)) for c in cols]

@@ -12,11 +12,18 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh temporary one only when none is configured."""
+    """The session's checkpoint folder.
+
+    Without one, a local session gets a new temporary folder; on a cluster,
+    where executors would each write to their own disk, this is an error.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("name an output folder, or set spark.checkpoint.dir to a folder that all executors share")
     if not d:
         d = tempfile.mkdtemp(prefix="tapledger-")
         spark.sparkContext.setCheckpointDir(d)
@@ -30,8 +37,13 @@ def new_output(spark: SparkSession, name: str) -> str:
 
 
 def write_and_read(df: DataFrame, out: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet (replacing what was there) and return it read back with its schema."""
-    w = df.write.mode(mode)
+    """Write ``df`` as Parquet (replacing all that was there) and return it read back with its schema.
+
+    Rows are gathered by partition first, so that a partition gets few files.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
+    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(out)
