@@ -7,8 +7,8 @@ range of their sizes. Pairs of nodes are followed downwards from the root
 and dropped as soon as no pair of sets below them can overlap enough.
 
 Which sets meet in a group is decided by keys, each made of two least hashes
-of a set. A pair at 75 percent shares one of the ``KEYS`` keys but for a
-chance of 4e-9 a pair, a closer one with even less. Groups first link what is easy to
+of a set. A pair at 75 percent fails to share one of the ``KEYS`` keys with a
+chance of 2e-11, a closer one with less. Groups first link what is easy to
 link: each set joins the one group that its smallest neighbour leads. Then
 every key whose sets are not yet in one component is compared in full.
 """
