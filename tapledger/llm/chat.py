@@ -71,9 +71,13 @@ def repairs(roles: list[str | None], first: str = "", end: str | None = None) ->
     return out[::-1]
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def _segments(batches: Iterator[pa.RecordBatch], by: tuple[str, ...]) -> Iterator[tuple[tuple, list[dict]]]:
     """Runs of sorted rows that agree in ``by``, also across batches."""
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = _rows(batches)
     return ((key, list(run)) for key, run in groupby(rows, lambda row: tuple(row[c] for c in by)))
 
 
@@ -114,18 +118,21 @@ def format_chats(turns: DataFrame, key: str = "conv_id") -> DataFrame:
     The ``rendered`` pieces of a conversation, in the order of ``turn``, make
     up its text; a piece also holds the empty turn put in before it and the
     marker that ends the turn before. Rows with the same turn number follow
-    each other by role and text. A null text is empty, an unknown or null
-    role is chosen, a null turn comes first, and turns without a conversation form one.
+    each other by role and text. A null text is empty, and an unknown or null
+    role is chosen. A row without a conversation or a turn number has no
+    neighbours and is rendered as a conversation of its own.
     """
-    known = turns.select(F.col(key).alias("id"), F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("")).alias("conv"),
-                         F.floor(F.coalesce("turn", F.lit(0)) / SEGMENT).cast("long").alias("segment"), F.col("turn").cast("long").alias("turn"), "role", "text")
+    named = turns.select(F.col(key).alias("id"), F.col(key).cast("string").alias("conv"), F.floor(F.col("turn") / SEGMENT).cast("long").alias("segment"),
+                         F.col("turn").cast("long").alias("turn"), "role", "text")
+    known, lone = named.where("conv is not null and turn is not null"), named.where("conv is null or turn is null")
     borders = cut(_borders(known))
     rows = known.join(borders, ["conv", "segment"], "left") if not borders.isEmpty() else known.selectExpr(
         "*", "string(null) first", "string(null) end", "boolean(null) last")
+    lone = lone.selectExpr("*", "string(null) first", "string(null) end", "boolean(null) last")
 
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def render(runs: Iterator[list[dict]]) -> Iterator[pa.RecordBatch]:
         out = []
-        for _, run in _segments(batches, ("conv", "segment")):
+        for run in runs:
             first, end, last = run[0]["first"], run[0]["end"], run[0]["last"]
             previous = first or ""
             for n, (row, (role, repair, between)) in enumerate(zip(run, repairs([r["role"] for r in run], previous, end))):
@@ -145,4 +152,6 @@ def format_chats(turns: DataFrame, key: str = "conv_id") -> DataFrame:
 
     schema = pa.schema([("id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("repair", pa.string()), ("rendered", pa.string())])
     kind = StructType([StructField("id", LongType()), StructField("turn", LongType()), *(StructField(n, StringType()) for n in ("role", "repair", "rendered"))])
-    return rows.repartition("conv", "segment").sortWithinPartitions("conv", "segment", "turn", "role", "text").mapInArrow(render, kind).withColumnRenamed("id", key)
+    placed = rows.repartition("conv", "segment").sortWithinPartitions("conv", "segment", "turn", "role", "text").mapInArrow(
+        lambda batches: render(run for _, run in _segments(batches, ("conv", "segment"))), kind)
+    return placed.unionByName(lone.mapInArrow(lambda batches: render([row] for row in _rows(batches)), kind)).withColumnRenamed("id", key)

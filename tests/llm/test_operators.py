@@ -145,6 +145,24 @@ def test_repaired_roles_are_legal_and_cheapest(spark):
     df = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "user", None), (1, 2, None, "b"), (None, None, "assistant", "c")], "conv_id long, turn long, role string, text string")
     text = "".join(r.rendered for r in chat.format_chats(df).where("conv_id = 1").orderBy("turn").collect())
     assert text == "<|im_start|>user\na\n\n<|im_end|>\n<|im_start|>assistant\nb\n<|im_end|>\n"
+    alone = [r.rendered for r in chat.format_chats(df.unionByName(df.where("conv_id is null"))).where("conv_id is null").collect()]
+    assert len(alone) == 2 and set(alone) == {"".join(chat.OPEN.format(r) + t + chat.CLOSE for r, t in (("user", ""), ("assistant", "c")))}
+
+
+def test_long_conversations_are_repaired_like_short_ones(spark, monkeypatch):
+    rng = random.Random(5)  # turns made up for the test
+    rows = [(c, t, rng.choice(["system", "user", "assistant", None]), f"t{t}") for c in range(4) for t in range(30)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole = {(r.conv_id, r.turn): (r.repair, r.role) for r in chat.format_chats(df).collect()}
+    monkeypatch.setattr(chat, "SEGMENT", 7)
+    cut = chat.format_chats(df).collect()
+    cost = {"keep": 0, "merge": chat.MERGE, "insert": chat.INSERT, "relabel": chat.RELABEL}
+    assert len(cut) == len(whole)
+    for c in range(4):
+        pieces = sorted((r.turn, r.rendered) for r in cut if r.conv_id == c)
+        text = "".join(p for _, p in pieces)
+        assert text.count("<|im_start|>") == text.count("<|im_end|>")
+        assert sum(cost[r.repair] for r in cut if r.conv_id == c) == sum(cost[repair] for (i, _), (repair, _) in whole.items() if i == c)
 
 
 def test_digests_and_held_out_toxicity(spark, data_dir):
