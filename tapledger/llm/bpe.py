@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.llm.arrow import gather, lists, slabs
+from tapledger.llm.arrow import gather, lists, release, slabs
 
 # How texts split into pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -225,6 +225,8 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
         for batch in slabs(batches, "text", SLAB):
             ids, ends = encoder.encode(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["key"], lists(pa.array(ids), ends)], names=[key, "token_ids"])
+        del encoder
+        release()
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, f"`{key}` {kind}, token_ids array<int>")

@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapledger.llm.arrow import lists
+from tapledger.llm.arrow import lists, release
 
 BLOCK = 1 << 20
 WIDTH = 2
+# Documents in a file, at most: a file without an index is read whole by one task.
+FILE_DOCUMENTS = 2_000
 
 
 def write_token_files(encoded: DataFrame, folder: str, separator: int) -> None:
@@ -35,7 +37,7 @@ def write_token_files(encoded: DataFrame, folder: str, separator: int) -> None:
             yield pa.RecordBatch.from_arrays([pa.array([r.values.to_numpy(zero_copy_only=False).astype(">u2").tobytes() if r.is_valid else b"" for r in rows], pa.binary())], names=["value"])
 
     end = separator.to_bytes(WIDTH, "big").decode("utf-8")
-    encoded.select("token_ids").mapInArrow(run, "value binary").select(F.col("value").cast("string")).write.option("lineSep", end).text(folder)
+    encoded.select("token_ids").mapInArrow(run, "value binary").select(F.col("value").cast("string")).write.options(lineSep=end, maxRecordsPerFile=FILE_DOCUMENTS).text(folder)
 
 
 def scan_block(ids: np.ndarray, start: int, last: bool, separator: int) -> np.ndarray:
@@ -63,6 +65,8 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, block: in
                 yield pa.RecordBatch.from_arrays([
                     pa.array([name] * len(found), pa.string()), pa.array([n for n, _ in found], pa.int64()), pa.array([e[0] for _, e in found], pa.int64()),
                     pa.array([e[-1] for _, e in found], pa.int64()), lists(pa.array(within, pa.int64()), sizes)], names=["file", "block", "first", "last", "within"])
+            del batch
+            release()
 
     files = spark.read.format("binaryFile").load(folder).select(F.col("path").alias("file"), "content")
     blocks = files.mapInArrow(run, "file string, block long, first long, last long, within array<long>")
