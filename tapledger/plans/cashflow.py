@@ -184,8 +184,8 @@ def unused_balance_split(spark: SparkSession, source) -> DataFrame:
     per = b.groupBy("chip_type").agg(
         F.sum("bank_refunded").alias("refunded"), F.sum("actual_balance").alias("unclaimed"))
     groups = per.select("chip_type", F.lit(False).alias("is_total"), "refunded", "unclaimed")
-    total = b.where(F.coalesce(F.col("chip_type") != "VIP", F.lit(True))).agg(
-        _lsum(F.lit(True), "bank_refunded").alias("refunded"), _lsum(F.lit(True), "actual_balance").alias("unclaimed"))
+    total = per.where(F.coalesce(F.col("chip_type") != "VIP", F.lit(True))).agg(
+        _lsum(F.lit(True), "refunded").alias("refunded"), _lsum(F.lit(True), "unclaimed").alias("unclaimed"))
     total = total.select(F.lit(None).cast("string").alias("chip_type"), F.lit(True).alias("is_total"), "refunded", "unclaimed")
     out = groups.unionByName(total)
     whole = F.col("refunded") + F.col("unclaimed")

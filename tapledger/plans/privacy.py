@@ -26,7 +26,7 @@ def pseudonymize_names(spark: SparkSession, source) -> DataFrame:
     return vendors.unionByName(people)
 
 
-def mask_emails(spark: SparkSession, source, secret: str = "festival-secret") -> DataFrame:
+def mask_emails(spark: SparkSession, source, secret: str) -> DataFrame:
     """Masked emails of accounts and refund requests; equal normalized emails mask equally."""
     t = tables(spark, source)
     acc = t.accounts.select(F.lit("accounts").alias("table_name"), F.col("account_id").alias("row_key"),
@@ -50,8 +50,7 @@ def _config(config) -> list[dict]:
     return list(config)
 
 
-def anonymize_tables(spark: SparkSession, source, out: str | None = None, secret: str = "festival-secret",
-                     config=None) -> DataFrame:
+def anonymize_tables(spark: SparkSession, source, secret: str, out: str | None = None, config=None) -> DataFrame:
     """Mask the configured tables and keep every original cell in a separate table.
 
     ``config`` is data (a JSON text or parsed list naming tables, their key

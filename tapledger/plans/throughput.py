@@ -216,10 +216,14 @@ def best_products(spark: SparkSession, source, period=None, k: int | None = 10)
     t = tables(spark, source)
     lines = order_lines(t, "txn_id", "line_no", "product_id", "quantity", period=period)
     lines = lines.join(t.products.select("product_id", F.col("name").alias("product_name"), "category"), "product_id")
-    per = lines.groupBy("product_name", "category").agg(
-        F.count_distinct("txn_id").alias("transaction_count"),
-        F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).cast("long").alias("sales_count"),
-        F.coalesce(F.sum(F.when(F.col("quantity") < 0, F.col("quantity"))), F.lit(0)).cast("long").alias("refund_count"),
+    # One row per product and order first: an order has one chip, so only chips are left to count distinctly.
+    per = lines.groupBy("product_name", "category", "txn_id", "chip_id").agg(
+        F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))).alias("sold"),
+        F.sum(F.when(F.col("quantity") < 0, F.col("quantity"))).alias("refunded"))
+    per = per.groupBy("product_name", "category").agg(
+        F.count("*").alias("transaction_count"),
+        F.coalesce(F.sum("sold"), F.lit(0)).cast("long").alias("sales_count"),
+        F.coalesce(F.sum("refunded"), F.lit(0)).cast("long").alias("refund_count"),
         F.count_distinct("chip_id").alias("customer_count"))
     per = ranked(per, k, F.col("sales_count").desc(), F.col("product_name").asc_nulls_last(),
                  F.col("category").asc_nulls_last())

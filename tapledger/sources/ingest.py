@@ -53,19 +53,15 @@ def load_tables(spark: SparkSession, source, out: str | None = None) -> DataFram
     return result
 
 
-def validate_ledger(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Split the distinct ledger into passing and failed rows, with their lines.
+def validate_ledger(t: Tables, lines: DataFrame) -> DataFrame:
+    """The distinct ledger with ``event_day``, ``line_count`` and the ``reason`` why a row fails (null when it passes).
 
     Checks, first failure wins: unknown ``type``; an order whose ``amount``
-    differs from the sum of its distinct lines; a non-order with ``lines``;
+    differs from the sum of its distinct ``lines``; a non-order with ``lines``;
     a missing ``chip`` unless paid by card or cash; ``time`` when processed
-    before created. Lines of failed or missing transactions are quarantined
-    (reason ``orphan`` when the transaction is missing).
-
-    Returns ``(clean, quarantined, clean_lines, quarantined_lines)``.
+    before created.
     """
     tx = distinct_transactions(t.transactions, keyed=True)
-    lines = distinct_lines(t.transaction_items)
     per_txn = lines.groupBy("txn_id").agg(F.count("*").alias("line_count"), F.sum("amount").alias("line_amount"))
     checked = tx.join(per_txn, "txn_id", "left").withColumns({
         "line_count": F.coalesce("line_count", F.lit(0)).cast("long"),
@@ -79,30 +75,31 @@ def validate_ledger(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFra
         .when(F.col("chip_id").isNull() & ~F.coalesce(F.col("payment_method").isin("card", "cash"), F.lit(False)), "chip")
         .when(F.col("processed_at") < F.col("created_at"), "time")
     )
-    checked = checked.withColumn("reason", reason).withColumn("event_day", event_day("created_at"))
-    clean = checked.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS, "event_day", "line_count")
-    bad = checked.where(F.col("reason").isNotNull()).select(*TRANSACTION_COLUMNS, "event_day", "reason")
-    status = checked.select("txn_id", "reason", "event_day")
-    with_status = lines.join(status, "txn_id", "left")
-    clean_lines = with_status.where(F.col("event_day").isNotNull() & F.col("reason").isNull()).select(
-        *LINE_COLUMNS, "event_day")
-    bad_lines = with_status.where(F.col("event_day").isNull() | F.col("reason").isNotNull()).select(
-        *LINE_COLUMNS, "event_day", F.coalesce("reason", F.lit("orphan")).alias("reason"))
-    return clean, bad, clean_lines, bad_lines
+    return checked.select(*TRANSACTION_COLUMNS, "line_count", reason.alias("reason"), event_day("created_at").alias("event_day"))
+
+
+def _store_checked(df: DataFrame, out: str) -> DataFrame:
+    """Write rows by ``status`` (clean or quarantined) and event day, and read them back."""
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+    return write_and_read(df.withColumn("status", status), out, ["status", "event_day"])
 
 
 def clean_ledger(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Validate and de-duplicate the ledger; store clean and quarantined rows by event day.
 
+    The ledger is validated once and written; order lines take their status
+    from the written ledger. Lines of failed transactions are quarantined,
+    and so are lines without a transaction or event day (reason ``orphan``).
     Re-running on the same input replaces the stored output.
     """
     t = tables(spark, source)
     out = out or new_output(spark, "clean")
-    clean, bad, clean_lines, bad_lines = validate_ledger(t)
-    write_and_read(bad, f"{out}/quarantine/transactions", ["event_day"])
-    write_and_read(bad_lines, f"{out}/quarantine/transaction_items", ["event_day"])
-    write_and_read(clean_lines, f"{out}/transaction_items", ["event_day"])
-    return write_and_read(clean, f"{out}/transactions", ["event_day"])
+    lines = distinct_lines(t.transaction_items)
+    checked = _store_checked(validate_ledger(t, lines), f"{out}/transactions")
+    placed = lines.join(checked.select("txn_id", "reason", "event_day"), "txn_id", "left")
+    orphan = F.when(F.col("event_day").isNull(), "orphan")
+    _store_checked(placed.select(*LINE_COLUMNS, F.coalesce("reason", orphan).alias("reason"), "event_day"), f"{out}/transaction_items")
+    return checked.where("status = 'clean'").select(*TRANSACTION_COLUMNS, "event_day", "line_count")
 
 
 def event_subset(spark: SparkSession, source, event_id: int = 41, out: str | None = None) -> DataFrame:
@@ -216,8 +213,8 @@ def clean_tables(spark: SparkSession, store: str, source) -> Tables:
     """
     t = tables(spark, source)
     tx_schema = T.StructType(SCHEMAS["transactions"].fields + [T.StructField("event_day", T.DateType()),
-                                                                  T.StructField("line_count", T.LongType())])
-    line_schema = T.StructType(SCHEMAS["transaction_items"].fields + [T.StructField("event_day", T.DateType())])
-    tx = spark.read.schema(tx_schema).parquet(f"{store}/transactions").select(*TRANSACTION_COLUMNS, "event_day")
-    lines = spark.read.schema(line_schema).parquet(f"{store}/transaction_items").select(*LINE_COLUMNS, "event_day")
+                                                                  T.StructField("status", T.StringType())])
+    line_schema = T.StructType(SCHEMAS["transaction_items"].fields + tx_schema.fields[-2:])
+    tx = spark.read.schema(tx_schema).parquet(f"{store}/transactions").where("status = 'clean'").select(*TRANSACTION_COLUMNS, "event_day")
+    lines = spark.read.schema(line_schema).parquet(f"{store}/transaction_items").where("status = 'clean'").select(*LINE_COLUMNS, "event_day")
     return t.with_frames(deduplicated=True, transactions=tx, transaction_items=lines)

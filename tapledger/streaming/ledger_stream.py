@@ -15,22 +15,15 @@ keeps that state on disk instead of executor memory.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.functions.time import hour_of, micros_between
 from tapledger.model import SCHEMAS
-from tapledger.sources.storage import shared_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# Default buckets of the chip-state table; an upsert rewrites only the buckets
-# it touches, so large states want more buckets (about one per 256 MB of state).
-CHIP_STATE_BUCKETS = 16
-
-
 def ledger_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The ledger folder as a stream of distinct transactions (declared schema)."""
     if not spark.conf.get(STATE_PROVIDER, None) or "HDFSBacked" in spark.conf.get(STATE_PROVIDER, ""):
@@ -81,46 +74,38 @@ def stream_place_sales(spark: SparkSession, folder: str, table: str, checkpoint:
     return spark.read.parquet(table).select("place_id", "hour", "order_count", "net_amount", "chip_order_count")
 
 
-CHIP_STATE_SCHEMA = "chip_id bigint, txn_count bigint, last_created_at timestamp_ntz, last_balance bigint, bucket int"
+CHIP_CHANGES = "chip_id bigint, txn_count bigint, last_created_at timestamp_ntz, last_balance bigint, batch bigint"
 
 
-def upsert_chip_state(table: str, buckets: int = CHIP_STATE_BUCKETS):
-    """``foreachBatch`` sink merging changed chips into the chip-state table by ``chip_id``.
+def keep_chip_changes(table: str):
+    """``foreachBatch`` sink that writes the chips a batch changed to a folder of its own.
 
-    Only the hash buckets holding changed chips are read, merged and
-    rewritten (dynamic partition overwrite). The merged buckets are
-    checkpointed first, so the overwrite never reads the files it replaces.
-    A replayed batch carries the same values, so the merge is idempotent.
+    Earlier batches are never touched, so a stop while writing loses nothing:
+    the replayed batch writes its own folder again.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.withColumn("bucket", F.pmod(F.xxhash64("chip_id"), F.lit(buckets)).cast("int"))
-        try:
-            stored = spark.read.schema(CHIP_STATE_SCHEMA).parquet(table)
-        except AnalysisException:
-            stored = None
-        if stored is not None:
-            touched = changed.select("bucket").distinct()
-            old = stored.join(touched, "bucket", "left_semi").join(changed.select("chip_id"), "chip_id", "left_anti")
-            changed = old.unionByName(changed.select(*old.columns)).checkpoint()
-        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
     return sink
 
 
+def chip_state(spark: SparkSession, table: str) -> DataFrame:
+    """The latest state of each chip among the changes kept in ``table``."""
+    latest = F.max(F.struct("batch", "txn_count", "last_created_at", "last_balance")).alias("latest")
+    changes = spark.read.schema(CHIP_CHANGES).parquet(table).groupBy("chip_id").agg(latest)
+    return changes.select("chip_id", "latest.txn_count", "latest.last_created_at", "latest.last_balance")
+
+
 def stream_chip_balances(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                         files_per_batch: int | None = None, buckets: int = CHIP_STATE_BUCKETS) -> DataFrame:
-    """Upsert each chip's transaction count, latest activity and latest recorded balance.
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Keep each chip's transaction count, latest activity and latest recorded balance current from the stream.
 
     The latest balance is ordered by ``(created_at, txn_id)``, so a late row
     never replaces a later one.
     """
-    shared_dir(spark)
     tx = ledger_stream(spark, folder, files_per_batch).where(F.col("chip_id").isNotNull())
     order_key = F.when(F.col("balance_after").isNotNull(), F.struct("created_at", "txn_id"))
     agg = tx.groupBy("chip_id").agg(
         F.count("*").alias("txn_count"), F.max("created_at").alias("last_created_at"),
         F.max_by("balance_after", order_key).alias("last_balance"))
-    _run(agg, "update", upsert_chip_state(table, buckets), checkpoint, "chip_balances")
-    return spark.read.schema(CHIP_STATE_SCHEMA).parquet(table).select(
-        "chip_id", "txn_count", "last_created_at", "last_balance")
+    _run(agg, "update", keep_chip_changes(table), checkpoint, "chip_balances")
+    return chip_state(spark, table)

@@ -59,7 +59,7 @@ def test_masked_places(spark, odd):
 def test_originals_hold_every_configured_cell(spark, odd):
     t = tables(spark, odd)
     out = new_output(spark, "test-anon")
-    kept = privacy.anonymize_tables(spark, odd, out)
+    kept = privacy.anonymize_tables(spark, odd, "made up for the test", out)
     assert kept.count() == 4 * t.accounts.count() + t.merchants.count() + t.places.count()
     masked = spark.read.parquet(f"{out}/masked/accounts.parquet")
     assert masked.count() == t.accounts.count()

@@ -1,5 +1,7 @@
 """Queries over the cleaned, day-partitioned store: same answers, pruned partitions."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,13 +49,13 @@ def test_period_prunes_day_partitions(spark, stores):
     clean, _ = stores
     plan = throughput.best_sale_places(spark, clean, PERIOD)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "created_at" in line]
-    assert scans and all("PartitionFilters: [isnotnull(event_day" in s for s in scans)
+    assert scans and all(re.search(r"PartitionFilters: \[[^\]]*isnotnull\(event_day", s) for s in scans)
 
 
 def test_clean_ledger_keeps_every_distinct_transaction(spark, sf):
     out = new_output(spark, "test-clean-count")
     clean = ingest.clean_ledger(spark, sf, out)
-    bad = spark.read.parquet(f"{out}/quarantine/transactions")
+    bad = spark.read.parquet(f"{out}/transactions/status=quarantined")
     total = distinct_transactions(tables(spark, sf).transactions).count()
     kept = clean.count()
     assert kept + bad.count() == total
