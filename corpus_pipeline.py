@@ -16,7 +16,7 @@ from tapledger.llm.queries import REPETITION, quality_views, ranks, table, token
 
 
 def _whole(docs: DataFrame) -> DataFrame:
-    """What a classifier reads, with each row as one column ``row`` beside it."""
+    """What the operators read, with each row as one column ``row`` beside it, so that no other name can clash."""
     return docs.select(F.struct(*docs.columns).alias("row"), "text", "lang", "source")
 
 
@@ -44,7 +44,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, those of small sources up to twice, so that no source outweighs the others as much as before."""
-    return mixing.mix(docs, token_estimate(), repetition=REPETITION).select(*docs.columns)
+    return mixing.mix(_whole(docs), token_estimate(), key="row.doc_id", repetition=REPETITION).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

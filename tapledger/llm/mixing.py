@@ -65,8 +65,10 @@ def mix(docs: DataFrame, tokens: Column, source: str = "source", key: str = "doc
     ``tokens`` gives a row's length. Without a ``budget`` of tokens, it is the
     least for which every document appears; with one, sources may lose
     documents. Null is a source like others. Sources without any tokens
-    appear once. An empty table gives an empty mix.
+    appear once. An empty table gives an empty mix. Columns of ``docs`` whose
+    names begin with ``mix_`` are left out.
     """
+    docs = docs.drop(*(c for c in docs.columns if c.lower().startswith("mix_")))
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     dealt = docs.withColumns({"mix_source": name, "mix_block": F.pmod(F.xxhash64(F.lit(seed), key), F.lit(BLOCKS)).cast("int")})
     blocks = cut(dealt.groupBy("mix_source", "mix_block").agg(F.coalesce(F.sum(tokens), F.lit(0)).cast("double").alias("tokens")))

@@ -98,6 +98,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_views(docs: DataFrame, labels: DataFrame) -> quality.Views:
     """Classifiers learned from labelled documents and about as many without a label."""
+    docs = docs.select("doc_id", "text", "lang", "source")
     known = labelled_texts(docs, labels, "quality", quality.MAX_LABELLED).select("doc_id", "quality")
     share = min(1.0, quality.MAX_UNLABELLED / max(1, docs.count()))
     other = docs.where(part_of(share, F.lit("unlabelled"), "doc_id")).join(labels.select("doc_id").distinct(), "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))
