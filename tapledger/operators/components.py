@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapledger.sources.storage import shared_dir
 
 
-def _written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there."""
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
@@ -28,7 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
     gathers a node's neighbours, so a node may have any number of them.
     Nodes may be of any type that can be ordered.
     """
-    edges = _written(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = written(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = _state(edges)
     while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -37,7 +37,7 @@ def components(edges: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         moved = edges.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
-        edges = _written(moved.select("e.a", "e.b").where("a != b").distinct())
+        edges = written(moved.select("e.a", "e.b").where("a != b").distinct())
         before, state = state, _state(edges)
         if state == before:
             break

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.text import normalized_email
 from tapledger.functions.time import event_day
 from tapledger.model import tables
-from tapledger.operators.components import components
+from tapledger.operators.components import components, written
 from tapledger.operators.ledger import ledger, order_lines
 
 
@@ -83,7 +83,7 @@ def customer_segments(spark: SparkSession, source, k: int = 5) -> DataFrame:
         scaled = StandardScaler(withMean=True, inputCol="traits", outputCol="scaled").fit(wide).transform(wide).persist()
         fits = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-5, featuresCol="scaled", predictionCol="found").fit(scaled) for seed in range(STARTS)]
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        found = best.transform(scaled).select("chip_id", *TRAITS, "found").checkpoint()
+        found = written(best.transform(scaled).select("chip_id", *TRAITS, "found"))
         scaled.unpersist()
     finally:
         traits.unpersist()
