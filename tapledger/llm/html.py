@@ -1,10 +1,11 @@
 """Main text of web pages by two passes over their blocks.
 
-The first pass decides what it can from a block's share of stop words, its
-length and its share of link text. The second gives short and doubtful blocks the
-label of their nearest decided neighbours in the same region (the article,
-or what lies around it). Menus, adverts, comments and the like that say so
-in their tags, roles or class names are left out from the start.
+Blocks that are mostly links are left out. Of an article, all others are
+kept. Elsewhere the first pass decides longer blocks by their share of stop
+words, or by length alone on pages in a language without known ones, and the
+second gives short blocks the label of their nearest decided neighbour.
+Menus, adverts, comments and the like that say so in their tags, roles or
+class names are left out from the start.
 """
 
 from __future__ import annotations
@@ -44,9 +45,11 @@ DROPPED_CLASSES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sp
 REGIONS = frozenset(("article", "main"))
 
 SHORT, LONG = 70, 200
-FEW_STOPS, MANY_STOPS = 0.15, 0.30
+FEW_STOPS = 0.15
 MANY_LINKS, ARTICLE_LINKS = 0.2, 0.5
 WORD = re.compile(r"[^\W\d_]+")
+# Scripts that say as much in a third of the characters.
+DENSE = re.compile("[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff]+")
 
 
 class Blocks(HTMLParser):
@@ -115,17 +118,14 @@ class Blocks(HTMLParser):
         pass
 
 
-def first_label(text: str, linked: int, article: bool) -> bool | None:
-    """Whether a block is main text, or None where its neighbours decide."""
-    if linked > (ARTICLE_LINKS if article else MANY_LINKS) * len(text):
-        return False
-    if len(text) < SHORT:
-        return None if article or not linked and "©" not in text else False
+def length(text: str) -> int:
+    return len(text) if text.isascii() else len(text) + 2 * sum(map(len, DENSE.findall(text)))
+
+
+def stop_words(text: str) -> tuple[int, int]:
+    """The number of stop words and of all words."""
     words = WORD.findall(text.lower())
-    stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-    if stops >= MANY_STOPS and len(text) > LONG:
-        return True
-    return None if article or stops >= FEW_STOPS else False
+    return sum(w in STOP_WORDS for w in words), len(words)
 
 
 def main_text(html: str | None) -> str:
@@ -136,25 +136,29 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    kept = []
-    for article in (True, False):
-        at = [i for i, block in enumerate(page.found) if block[2] == article]
-        labels = [first_label(*page.found[i]) for i in at]
-        before, after, last = [], [], None
-        for n, label in enumerate(labels):
-            last = (n, label) if label is not None else last
-            before.append(last)
-        last = None
-        for n in range(len(labels) - 1, -1, -1):
-            last = (n, labels[n]) if labels[n] is not None else last
-            after.append(last)
-        for n, (i, label, left, right) in enumerate(zip(at, labels, before, reversed(after))):
-            if label is None:
-                near = [(abs(n - x[0]), not x[1]) for x in (left, right) if x]
-                # A tie goes to main text. Without any decided block, an article counts as main text; elsewhere only longer blocks do.
-                label = not min(near)[1] if near else article or len(page.found[i][0]) >= SHORT
-            if label:
-                kept.append(i)
+    heavy = [linked > (ARTICLE_LINKS if article else MANY_LINKS) * len(text) for text, linked, article in page.found]
+    sizes = [0 if h else length(text) for h, (text, _, _) in zip(heavy, page.found)]
+    left = [i for i, size in enumerate(sizes) if size]
+    # All of an article counts but its blocks of links.
+    kept = [i for i in left if page.found[i][2]]
+    around = [i for i in left if not page.found[i][2]]
+    stops = {i: stop_words(page.found[i][0]) for i in around if sizes[i] >= SHORT}
+    # Stop words tell nothing about a page in a language without known ones.
+    strange = not kept and sum(s for s, _ in stops.values()) < FEW_STOPS * sum(n for _, n in stops.values())
+    decided = [(n, strange or stops[i][0] >= FEW_STOPS * max(1, stops[i][1])) for n, i in enumerate(around) if i in stops]
+    at = 0
+    for n, i in enumerate(around):
+        while at < len(decided) and decided[at][0] < n:
+            at += 1
+        if i in stops:
+            label = decided[at][1]
+        else:
+            text, linked, _ = page.found[i]
+            # The nearer neighbour decides; a tie goes to main text.
+            near = [(abs(n - m), not main) for m, main in decided[max(0, at - 1):at + 1]]
+            label = not linked and "©" not in text and (not min(near)[1] if near else not kept and sum(sizes[j] for j in around) >= LONG)
+        if label:
+            kept.append(i)
     return "\n".join(page.found[i][0] for i in sorted(kept))
 
 

@@ -133,6 +133,17 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert html.main_text(None) == html.main_text("") == html.main_text("<p>") == ""
 
 
+def test_main_text_keeps_short_paragraphs_and_other_languages():
+    short = [f"Paragraph {n} is short but belongs to the article." for n in range(6)]
+    page = "".join(f"<p>{p}</p>" for p in short) + "<p><a href=x>Read more at the other site</a></p>"
+    assert html.main_text(f"<article>{page}</article>") == "\n".join(short)
+    finnish = ["Kaupungin uusi kirjasto avattiin eilen, ja sen ensimmäiset kävijät jonottivat ovella jo aamulla varhain.",
+               "Rakennuksessa kolme kerrosta, joista ylimmässä lapset voivat lukea, leikkiä sekä kuunnella satuja joka päivä."]
+    links = "<ul><li><a href=x>Etusivu</a><li><a href=y>Uutiset</a></ul>"
+    assert html.main_text(f"<body>{links}<div>{''.join(f'<p>{p}' for p in finnish)}</div></body>") == "\n".join(finnish)
+    assert html.main_text(f"<article>{links}{''.join(f'<p>{p}' for p in finnish)}</article>") == "\n".join(finnish)
+
+
 def test_repaired_roles_are_legal_and_cheapest(spark):
     assert [r for r, *_ in chat.repairs(["user", "user", "assistant"])] == ["user", "user", "assistant"]
     rng = random.Random(2)
