@@ -4,15 +4,19 @@ Blocks that are mostly links are left out. Of an article, all others are
 kept. Elsewhere the first pass decides longer blocks by their share of stop
 words, or by length alone on pages in a language without known ones, and the
 second gives short blocks the label of their nearest decided neighbour.
-Menus, adverts, comments and the like that say so in their tags, roles or
-class names are left out from the start.
+Menus, asides and the like are left out by their tags and roles. So are forms
+and what class names call adverts, comments and the like, unless hardly any
+text lies outside of them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,15 +39,20 @@ una y ya
 BLOCKS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre search section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements without article text, by tag, by role and by a word of their class or id.
-DROPPED_TAGS = frozenset("""aside audio button canvas dialog fieldset footer form head iframe math menu nav noscript object script search select
+# Elements without article text, by tag and by role, and those that may have none, by a word of their class or id.
+DROPPED_TAGS = frozenset("""aside audio button canvas dialog footer head iframe math menu nav noscript object script search select
 style svg template textarea title video""".split())
-DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
+DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 DROPPED_CLASSES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|overlay|
     sidebar|side-bar|widget|comments?|disqus|respond|replies|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|masthead|site-header|
     page-header|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|toolbar|skip-link)(?:$|[\s_-])""", re.I | re.X)
+FORMS = frozenset(("form", "fieldset"))
 REGIONS = frozenset(("article", "main"))
 
+# Class words that say what lies beside an element's text, and those that name the text itself.
+LAYOUT = re.compile(r"(?<!\S)(?:has|with|without|no)[_-]\S+", re.I)
+TEXT_CLASSES = re.compile(r"(?<!\S)(?:(?:article|entry|post|story|page|main)(?:[_-](?:body|content|text))?|content|body|text)(?!\S)", re.I)
+
 SHORT, LONG = 70, 200
 FEW_STOPS = 0.15
 MANY_LINKS, ARTICLE_LINKS = 0.2, 0.5
@@ -52,28 +61,48 @@ WORD = re.compile(r"[^\W\d_]+")
 DENSE = re.compile("[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff]+")
 
 
+@dataclass
+class Open:
+    """An element that is not closed yet."""
+
+    tag: str
+    first: int                   # its first block
+    kind: str = ""               # "dropped", "doubtful" or neither
+    region: int | None = None    # the first block of an article within it
+
+
 class Blocks(HTMLParser):
-    """Collects ``(text, link characters, in an article)`` for each block of a page."""
+    """Collects ``(text, link characters, in an article)`` for each block of a page, and which stretches of blocks are dropped or doubtful."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
         self.linked = self.link = self.region = self.breaks = 0
-        self.dropped, self.depth = "", 0
+        self.open: list[Open] = []
+        self.marked: list[Open] = []
+        self.stretches: dict[str, list[tuple[int, int]]] = {"dropped": [], "doubtful": []}
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             self.found.append((text, self.linked, self.region > 0))
         self.parts, self.linked = [], 0
 
+    def shut(self, at: int, tag: str = "") -> None:
+        """Close the open elements from ``at`` on; only the first has an end tag, if ``tag`` is given."""
+        for i in range(len(self.open) - 1, at - 1, -1):
+            element = self.open.pop()
+            if element.kind:
+                self.end_block()
+                self.marked.pop()
+                # An article shows where an element ended that was never closed.
+                end = len(self.found) if i == at and tag or element.region is None else element.region
+                self.stretches[element.kind].append((element.first, end))
+            if element.tag in REGIONS:
+                self.end_block()
+                self.region -= 1
+
     def handle_starttag(self, tag, attrs):
-        if self.dropped:
-            if tag in REGIONS and self.dropped not in REGIONS or self.dropped == "p" and tag in BLOCKS:
-                self.dropped = ""  # an element that was never closed
-            else:
-                self.depth += tag == self.dropped
-                return
         if tag == "br":
             self.breaks += 1
             self.parts.append(" ")
@@ -83,41 +112,100 @@ class Blocks(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             self.link = 0
+            if self.open and self.open[-1].tag == "p":
+                self.shut(len(self.open) - 1)
         if tag in VOID:
             return
         attrs = dict(attrs)
-        if (tag in DROPPED_TAGS or tag == "header" and not self.region or (attrs.get("role") or "").lower() in DROPPED_ROLES or "hidden" in attrs
-                or tag not in ("html", "body", *REGIONS) and DROPPED_CLASSES.search(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")):
-            self.dropped, self.depth = tag, 1
-        elif tag == "a":
+        role = (attrs.get("role") or "").lower()
+        kind = ""
+        if tag in DROPPED_TAGS or tag == "header" and not self.region or role in DROPPED_ROLES or "hidden" in attrs:
+            kind = "dropped"
+        elif tag in FORMS or role == "form":
+            kind = "doubtful"
+        elif tag not in ("html", "body", *REGIONS) and ("class" in attrs or "id" in attrs):
+            names = LAYOUT.sub("", f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+            if DROPPED_CLASSES.search(names) and not TEXT_CLASSES.search(names):
+                kind = "doubtful"
+        if tag == "a":
             self.link += 1
         elif tag in REGIONS:
             self.region += 1
+            for element in reversed(self.marked):
+                if element.region is not None:
+                    break
+                element.region = len(self.found)
+        if kind:
+            self.end_block()
+        if kind or tag in BLOCKS or tag in DROPPED_TAGS:
+            self.open.append(Open(tag, len(self.found), kind))
+            if kind:
+                self.marked.append(self.open[-1])
 
     def handle_endtag(self, tag):
-        if self.dropped:
-            self.depth -= tag == self.dropped
-            if not self.depth:
-                self.dropped = ""
-            return
         if tag in BLOCKS:
             self.end_block()
         if tag == "a":
             self.link = max(0, self.link - 1)
-        elif tag in REGIONS:
-            self.region = max(0, self.region - 1)
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i].tag == tag:
+                self.shut(i, tag)
+                break
+            if tag not in BLOCKS and self.open[i].tag in BLOCKS:
+                break
 
     def handle_data(self, data):
-        if not self.dropped:
-            self.parts.append(data)
-            if data.strip():
-                self.breaks = 0
-                self.linked += self.link > 0 and len(data)
+        self.parts.append(data)
+        if data.strip():
+            self.breaks = 0
+            self.linked += self.link > 0 and len(data)
 
     def unknown_decl(self, data):
         pass
 
 
+def covered(stretches: list[tuple[int, int]], n: int) -> list[bool]:
+    """Which of ``n`` blocks lie in any of the stretches."""
+    change = [0] * (n + 1)
+    for a, b in stretches:
+        if a < b:
+            change[a] += 1
+            change[b] -= 1
+    return [depth > 0 for depth in accumulate(change[:n])]
+
+
+def believed(stretches: list[tuple[int, int]], sizes: list[int]) -> list[tuple[int, int]]:
+    """The doubtful stretches that are left out: all but those around the page's text.
+
+    While hardly any text lies outside of them, the one with the most text is
+    taken for a container of the article, and only those within it still count.
+    """
+    if not stretches:
+        return []
+    total = [0, *accumulate(sizes)]
+    free = sum(size for size, inside in zip(sizes, covered(stretches, len(sizes))) if not inside)
+    if free >= LONG:
+        return stretches
+    stretches = sorted(set(stretches), key=lambda s: (s[0], -s[1]))
+    within, outer, path = [[] for _ in stretches], [], []
+    for i, (a, b) in enumerate(stretches):
+        while path and stretches[path[-1]][1] < b:
+            path.pop()
+        (within[path[-1]] if path else outer).append(i)
+        path.append(i)
+    held = [total[b] - total[a] for a, b in stretches]
+    heap = [(-held[i], i) for i in outer]
+    heapify(heap)
+    released = set()
+    while heap and free < LONG and -heap[0][0] > max(LONG, 4 * free):
+        _, i = heappop(heap)
+        released.add(i)
+        free += held[i] - sum(held[j] for j in within[i])
+        for j in within[i]:
+            heappush(heap, (-held[j], j))
+    return [s for i, s in enumerate(stretches) if i not in released]
+
+
 def length(text: str) -> int:
     return len(text) if text.isascii() else len(text) + 2 * sum(map(len, DENSE.findall(text)))
 
@@ -136,9 +224,12 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    page.shut(0)
+    dropped = covered(page.stretches["dropped"], len(page.found))
     heavy = [linked > (ARTICLE_LINKS if article else MANY_LINKS) * len(text) for text, linked, article in page.found]
-    sizes = [0 if h else length(text) for h, (text, _, _) in zip(heavy, page.found)]
-    left = [i for i, size in enumerate(sizes) if size]
+    sizes = [0 if d or h else length(text) for d, h, (text, _, _) in zip(dropped, heavy, page.found)]
+    doubtful = covered(believed(page.stretches["doubtful"], sizes), len(page.found))
+    left = [i for i, size in enumerate(sizes) if size and not doubtful[i]]
     # All of an article counts but its blocks of links.
     kept = [i for i in left if page.found[i][2]]
     around = [i for i in left if not page.found[i][2]]

@@ -144,6 +144,16 @@ def test_main_text_keeps_short_paragraphs_and_other_languages():
     assert html.main_text(f"<article>{links}{''.join(f'<p>{p}' for p in finnish)}</article>") == "\n".join(finnish)
 
 
+def test_main_text_looks_into_containers_before_it_drops_them():
+    body = "This is the text of the article and it has a lot to say about what was in the news for most of the day. " * 3
+    text, comments = f"<p>{body}</p>", f"<section id='comments'><article><p>{body} I agree.</p></article></section>"
+    for around in ("<div class='content has-sidebar'>{}</div>", "<div class='entry social-share'>{}</div>", "<form>{}</form>", "<form><div class='widget'>{}</div></form>"):
+        assert html.main_text(f"<body>{around.format(text)}</body>") == body.strip()
+    assert html.main_text(f"<body><form>{text}{comments}</form></body>") == body.strip()
+    assert html.main_text(f"<body><article>{text}</article>{comments}</body>") == body.strip()
+    assert html.main_text(f"<body><nav><p>Menu<article>{text}</article></body>") == body.strip()
+
+
 def test_repaired_roles_are_legal_and_cheapest(spark):
     assert [r for r, *_ in chat.repairs(["user", "user", "assistant"])] == ["user", "user", "assistant"]
     rng = random.Random(2)
