@@ -35,6 +35,8 @@ RUN = 5
 # Labelled texts to learn from, and expressions that the models keep, at most.
 MAX_LABELLED = 20_000
 MAX_EXPRESSIONS = 400_000
+# Log-odds of being toxic for all texts when there are no labels to learn from.
+UNKNOWN = -3.0
 
 
 @dataclass
@@ -139,8 +141,10 @@ def learn(labelled: DataFrame, docs: DataFrame) -> Models:
     """Fit both models on ``labelled`` (``doc_id, text, toxic``) and the shared counts on the texts of ``docs``.
 
     Three quarters of the labelled texts are counted; the rest shows how
-    evidence turns into a chance. Rows with a null label are left out. Pass
-    at most about ``MAX_LABELLED`` texts.
+    evidence turns into a chance, or all of them if the rest lacks a label.
+    Rows with a null label are left out. Without texts of both labels nothing
+    tells toxic texts apart, and every text gets the same score below 0.5.
+    Pass at most about ``MAX_LABELLED`` texts.
     """
     labelled = cut(labelled.where(F.col("toxic").isNotNull()).select("doc_id", "text", "toxic", part_of(0.75, "doc_id").alias("counted")))
     counts = cut(_class_counts(labelled.where("counted")))
@@ -163,8 +167,13 @@ def learn(labelled: DataFrame, docs: DataFrame) -> Models:
     share = corpus / np.where(word, max(1, shared.get(-1, 1)), max(1, shared.get(-2, 1)))
     left = np.array([s[1] / s[0] if (s := sums.get(k)) is not None else np.ones(2) for k in (True, False)])
     models = Models(known, np.maximum(n - DISCOUNT, 0) / totals / share, np.maximum(left, 1e-3))
-    seen = columns(_measured(labelled.where("not counted"), models, ["best", "mean"], ["toxic"], lambda x: x.T))
-    models.fit = logistic.fit(np.column_stack([seen["best"], seen["mean"]]), (seen["toxic"] == 1).astype(float), ridge=0.01)
+    for part in ("not counted", "true"):
+        seen = columns(_measured(labelled.where(part), models, ["best", "mean"], ["toxic"], lambda x: x.T))
+        toxic = seen["toxic"] == 1
+        if toxic.any() and not toxic.all():
+            models.fit = logistic.fit(np.column_stack([seen["best"], seen["mean"]]), toxic.astype(float), ridge=0.01)
+            return models
+    models.fit = np.array([0.0, 0.0, UNKNOWN])
     return models
 
 

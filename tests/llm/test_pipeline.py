@@ -42,3 +42,10 @@ def test_last_stage_encodes_every_row(spark, small, docs):
     encoded = pipeline.encode(spark, docs, small)
     assert encoded.count() == docs.count()
     assert {r.n_tokens for r in encoded.where("doc_id in (900001, 900002)").collect()} == {0}
+
+
+@pytest.mark.parametrize("labels", ["false", "toxic is null"])
+def test_documents_stay_without_labels_to_learn_from(spark, small, docs, tmp_path, labels):
+    given = spark.read.parquet(f"{small}/labels.parquet")
+    given.withColumn("toxic", F.when(F.lit(labels != "toxic is null"), F.col("toxic"))).where(labels).write.parquet(f"{tmp_path}/labels.parquet")
+    assert pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
