@@ -75,7 +75,9 @@ def _sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
             sets = shingle_sets(*word_hashes(*flat_text(batch["text"])), WORDS)
             yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets]), pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_id", "shingles"])
 
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    # Some sets occur only in rows without an id.
+    texts = texts.join(wanted.withColumnRenamed("id", "wanted"), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
     return texts.select("text").mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 

@@ -65,6 +65,13 @@ def test_shingle_components_equal_brute_force(spark):
     assert jaccard.link_documents(df.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_link_others(spark):
+    words = [f"w{n}" for n in range(60)]
+    rows = [(1, " ".join(words[:44])), (None, " ".join(words[:52])), (2, " ".join(words)), (None, "a text that has no match at all")]
+    linked = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), threshold=75)
+    assert {r.doc_id: r.component_id for r in linked.collect()} == {1: 1, 2: 1, None: None}
+
+
 def test_signature_tree_finds_every_component():
     rng = np.random.default_rng(5)
     base = [np.unique(rng.integers(0, 1 << 60, 60).astype(np.uint64)) for _ in range(12)]
