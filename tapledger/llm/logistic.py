@@ -27,6 +27,21 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, weight: np.ndarray | N
     return out
 
 
+def slopes(x: np.ndarray, y: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """First and, below it, second derivatives of the fit's likelihood, which add up over parts of the rows."""
+    x = np.column_stack([x, np.ones(len(x))])
+    p = probability(x[:, :-1], coefficients)
+    return np.vstack([x.T @ (y - p), (x * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x])
+
+
+def step(coefficients: np.ndarray, sums: np.ndarray, ridge: float) -> np.ndarray:
+    """The coefficients after one step of Newton's method with the sums of ``slopes``."""
+    penalty = np.full(len(coefficients), ridge)
+    penalty[-1] = 1e-6
+    change = np.linalg.solve(sums[1:] + np.diag(penalty), sums[0] - penalty * coefficients)
+    return coefficients + change * min(1.0, 5.0 / max(1e-12, np.abs(change).max()))
+
+
 def probability(x: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """The chance of label 1 for each row of ``x``."""
     return 1 / (1 + np.exp(-np.clip(x @ coefficients[:-1] + coefficients[-1], -35, 35)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.llm import bpe, chat, html, jaccard, mixing, neighbours, quality, toxicity, vector_links
-from tapledger.llm.frames import part_of, small
+from tapledger.llm.frames import cut, part_of, small
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -97,12 +97,12 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_views(docs: DataFrame, labels: DataFrame) -> quality.Views:
-    """Classifiers learned from labelled documents and about as many without a label."""
+    """Classifiers learned from labelled documents and all those without a label."""
     docs = docs.select("doc_id", "text", "lang", "source")
     known = labelled_texts(docs, labels, "quality", quality.MAX_LABELLED).select("doc_id", "quality")
-    share = min(1.0, quality.MAX_UNLABELLED / max(1, docs.count()))
-    other = docs.where(part_of(share, F.lit("unlabelled"), "doc_id")).join(labels.select("doc_id").distinct(), "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))
-    return quality.learn(docs.join(small(known, quality.MAX_LABELLED), "doc_id").unionByName(other))
+    sample = quality.features(docs.join(small(known, quality.MAX_LABELLED), "doc_id"), "quality")
+    labelled = labels.where("quality is not null").select("doc_id").distinct()
+    return quality.learn(sample, cut(quality.features(docs, "doc_id").join(small(labelled), "doc_id", "left_anti").select("x")))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

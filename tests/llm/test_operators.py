@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tapledger.llm import bpe, chat, html, jaccard, mixing, neighbours, queries, token_counts, vector_links
+from tapledger.llm import bpe, chat, html, jaccard, mixing, neighbours, quality, queries, token_counts, vector_links
 
 WORDS = [f"w{i}" for i in range(400)]
 ODD = [None, "", " \n\t", "one", "One TWO three", "it's 12½ é漢字 🙂  \n x", "ab" * 3000, "a b c d e f g", "a b c d e f g", "A B c d e f g"]
@@ -202,3 +202,20 @@ def test_digests_and_held_out_toxicity(spark, data_dir):
     for scored, label, least in ((queries.score_toxicity(spark, folder).where("held_out"), "toxic", 0.9), (queries.score_quality(spark, folder), "quality", 0.95)):
         right = scored.join(labels, "doc_id").agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0]
         assert right >= least
+
+
+def test_sources_with_a_common_beginning_are_told_apart(spark):
+    rng = random.Random(3)  # texts made up for the test
+    rows = [(n, " ".join(rng.choices(["river", "stone", "cloud", "tree"], k=30)), "en", f"https://site-{'ab'[n % 2]}.example") for n in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = docs.where("doc_id < 400").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    scored = quality.score(docs, queries.quality_views(docs, labels)).where("doc_id >= 400").collect()
+    assert len(scored) == 200 and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored)
+
+
+def test_every_unlabelled_document_can_be_taught_once():
+    views = [np.array([[4.0], [-4.0], [0.0], [0.0]]), np.array([[0.0], [0.0], [4.0], [4.0]])]
+    fit = np.array([1.0, 0.0])
+    first, second = ([fit, fit], [[0.9, 0.9], [2.0, 2.0]]), ([-fit, fit], [[0.9, 0.9], [2.0, 0.9]])
+    assert quality.taught(views, [first]).tolist() == [[-1] * 4, [1, 0, -1, -1]]
+    assert quality.taught(views, [first, second]).tolist() == [[-1, -1, 1, 1], [1, 0, -1, -1]]
