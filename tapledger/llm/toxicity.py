@@ -32,9 +32,8 @@ STEM = 5
 DISCOUNT = 2.0
 # Words in a run whose log-likelihood ratios are averaged.
 RUN = 5
-# Labelled texts to learn from, and expressions that the models keep, at most.
+# Labelled texts to learn from, at most about.
 MAX_LABELLED = 20_000
-MAX_EXPRESSIONS = 400_000
 # Log-odds of being toxic for all texts when there are no labels to learn from.
 UNKNOWN = -3.0
 
@@ -81,26 +80,17 @@ def _class_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("hash").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
 
 
-def _corpus_counts(docs: DataFrame, known: np.ndarray) -> DataFrame:
-    """In how many of all texts each known expression appears; -1 (words) and -2 (beginnings) hold the sums over all."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-
+def _corpus_counts(docs: DataFrame) -> DataFrame:
+    """In how many of all texts each expression appears; hash 0 (beginnings) and 1 (words) hold the sums over all."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        counts, sums = np.zeros(len(known), np.int64), [0, 0]
         for batch in slabs(batches, "text"):
             words, stems, starts = _expressions(batch)
             text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
-            for k, hashes in enumerate((words, stems)):
-                hashes, _ = _once_a_text(hashes, text)
-                sums[k] += len(hashes)
-                at = np.searchsorted(known, hashes)
-                at = at[known[np.minimum(at, len(known) - 1)] == hashes]
-                counts += np.bincount(at, minlength=len(known))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([[-1, -2], seen])), pa.array(np.concatenate([sums, counts[seen]]))], names=["at", "n"])
+            for total, hashes in enumerate((stems, words)):
+                found, n = np.unique(_once_a_text(hashes, text)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(found.view(np.int64), total)), pa.array(np.append(n, n.sum()))], names=["hash", "n"])
 
-    return docs.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
 def evidence(batch: pa.RecordBatch, models: Models) -> np.ndarray:
@@ -149,7 +139,11 @@ def learn(labelled: DataFrame, docs: DataFrame) -> Models:
     labelled = cut(labelled.where(F.col("toxic").isNotNull()).select("doc_id", "text", "toxic", part_of(0.75, "doc_id").alias("counted")))
     counts = cut(_class_counts(labelled.where("counted")))
     frequent = counts.where((F.col("ordinary") > DISCOUNT) | (F.col("toxic") > DISCOUNT))
-    table = columns(frequent.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "hash").limit(MAX_EXPRESSIONS))
+    # Rarer expressions are left to the lower order whole, so that the models need not hold them.
+    totals = docs.sparkSession.createDataFrame([(0, 0, 0), (1, 0, 0)], counts.schema)
+    table = columns(frequent.unionByName(totals).join(_corpus_counts(docs), "hash", "left").select("hash", "ordinary", "toxic", F.coalesce("n", F.lit(0)).alias("n")))
+    texts = [max(1, int(table["n"][table["hash"] == k].sum())) for k in (0, 1)]
+    table = {name: values[(table["hash"] != 0) & (table["hash"] != 1)] for name, values in table.items()}
     least = F.least(F.lit(DISCOUNT), "ordinary"), F.least(F.lit(DISCOUNT), "toxic")
     sums = counts.groupBy((F.col("hash") % 2 != 0).alias("word")).agg(
         F.sum("ordinary"), F.sum("toxic"), F.sum(least[0]), F.sum(least[1])).collect()
@@ -157,14 +151,10 @@ def learn(labelled: DataFrame, docs: DataFrame) -> Models:
     order = np.argsort(table["hash"].view(np.uint64))
     known = table["hash"].view(np.uint64)[order] if len(order) else np.zeros(1, np.uint64)
     n = np.array([table["ordinary"][order], table["toxic"][order]], float) if len(order) else np.zeros((2, 1))
-    found = columns(_corpus_counts(docs, known))
-    shared = dict(zip(found["at"].tolist(), found["n"].tolist()))
-    corpus = np.full(len(known), DISCOUNT)
-    at = found["at"] >= 0
-    corpus[found["at"][at]] = np.maximum(DISCOUNT, found["n"][at])
+    corpus = np.maximum(DISCOUNT, table["n"][order]) if len(order) else np.full(1, DISCOUNT)
     word = (known % np.uint64(2)).astype(bool)
     totals = np.where(word, *(sums.get(k, np.ones((2, 2)))[0][:, None] for k in (True, False)))
-    share = corpus / np.where(word, max(1, shared.get(-1, 1)), max(1, shared.get(-2, 1)))
+    share = corpus / np.where(word, texts[1], texts[0])
     left = np.array([s[1] / s[0] if (s := sums.get(k)) is not None else np.ones(2) for k in (True, False)])
     models = Models(known, np.maximum(n - DISCOUNT, 0) / totals / share, np.maximum(left, 1e-3))
     for part in ("not counted", "true"):

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tapledger.llm import bpe, chat, html, jaccard, mixing, neighbours, quality, queries, token_counts, vector_links
+from tapledger.llm import bpe, chat, html, jaccard, mixing, neighbours, quality, queries, token_counts, toxicity, vector_links
 
 WORDS = [f"w{i}" for i in range(400)]
 ODD = [None, "", " \n\t", "one", "One TWO three", "it's 12½ é漢字 🙂  \n x", "ab" * 3000, "a b c d e f g", "a b c d e f g", "A B c d e f g"]
@@ -219,3 +219,11 @@ def test_every_unlabelled_document_can_be_taught_once():
     first, second = ([fit, fit], [[0.9, 0.9], [2.0, 2.0]]), ([-fit, fit], [[0.9, 0.9], [2.0, 0.9]])
     assert quality.taught(views, [first]).tolist() == [[-1] * 4, [1, 0, -1, -1]]
     assert quality.taught(views, [first, second]).tolist() == [[-1, -1, 1, 1], [1, 0, -1, -1]]
+
+
+def test_every_expression_of_the_corpus_is_counted(spark):
+    docs = spark.createDataFrame([(f"word{n} common word{n}",) for n in range(50)] + [(None,)], "text string")
+    counts = {r.hash: r.n for r in toxicity._corpus_counts(docs).collect()}
+    assert (counts.pop(0), counts.pop(1)) == (100, 100)
+    # 51 words, and 11 beginnings of five letters: "word1" to "word4" begin eleven words each.
+    assert sorted(counts.values()) == [1] * 56 + [11] * 4 + [50] * 2
