@@ -18,7 +18,9 @@ from tapledger.llm.frames import cut, small
 from tapledger.llm.order import numbered
 
 # Nodes whose proofs, of up to some 2 KB each, may be sent to every executor.
-BROADCAST_PROOFS = 16_384
+BROADCAST_PROOFS = 2_048
+# Levels that one query hands proofs down before they are written.
+STEPS = 6
 NO_PROOF = "cast(array() as array<binary>)"
 
 
@@ -50,7 +52,8 @@ def _slots(at: Column, arity: int) -> list[Column]:
 
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     """``nodes`` with ``others``: the digests of the rest of each node's run end to end, from left to right."""
-    others = nodes.select(F.col("tree").alias("_tree"), F.col("at").alias("_at"), F.col("digest").alias("_digest"))
+    # Merged, as broadcasting would pass every level through the driver.
+    others = nodes.select(F.col("tree").alias("_tree"), F.col("at").alias("_at"), F.col("digest").alias("_digest")).hint("merge")
     found = nodes
     for n, place in enumerate(_slots(F.col("at"), arity)):
         found = found.withColumn("_place", place).join(others, (F.col("_tree") == F.col("tree")) & (F.col("_at") == F.col("_place")), "left")
@@ -81,11 +84,12 @@ def _grow(leaves: DataFrame, most: int, arity: int) -> tuple[list[DataFrame], Da
 def _hand_down(levels: list[DataFrame], arity: int) -> DataFrame:
     """The lowest level with ``proof``: the siblings on each node's way up, one entry a level."""
     paths = levels[-1].withColumn("proof", F.array("others"))
-    for above, level in zip(levels[:0:-1], levels[-2::-1]):
+    for step, (above, level) in enumerate(zip(levels[:0:-1], levels[-2::-1]), 1):
         up = paths.select(F.col("tree").alias("_tree"), F.col("at").alias("_at"), F.col("proof").alias("_proof"))
-        up = F.broadcast(up) if above.count() <= BROADCAST_PROOFS else up
+        up = F.broadcast(up) if above.count() <= BROADCAST_PROOFS else up.hint("merge")
         paths = level.join(up, (F.col("_tree") == F.col("tree")) & (F.col("_at") == F.expr(f"at div {arity}")), "left").withColumn(
             "proof", F.concat(F.array("others"), F.coalesce("_proof", F.expr(NO_PROOF)))).drop("_tree", "_at", "_proof")
+        paths = cut(paths) if step % STEPS == 0 else paths
     return paths.drop("others")
 
 
