@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.llm import bpe, chat, html, jaccard, mixing, neighbours, quality, toxicity, vector_links
+from tapledger.llm import bpe, chat, html, jaccard, likelihood, mixing, neighbours, quality, toxicity, vector_links
 from tapledger.llm.frames import cut, part_of, small
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -115,3 +115,14 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The turns of all conversations in a legal order of roles, rendered for training."""
     return chat.format_chats(table(spark, folder, "conversations"))
+
+
+# Rank file whose first entries also suit languages other than English.
+SUBWORDS = "byte_bpe_multi_50k.tiktoken"
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is. A fifth of the documents, chosen by a checksum of the id, is never learned from."""
+    docs, apart = table(spark, folder, "documents").select("doc_id", "text"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model, words = likelihood.learn(docs, ~apart, bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], SUBWORDS)))
+    return likelihood.score(docs, model, words).withColumn("held_out", apart)
