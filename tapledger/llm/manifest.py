@@ -19,8 +19,9 @@ from tapledger.llm.order import numbered
 
 # Nodes whose proofs, of up to some 2 KB each, may be sent to every executor.
 BROADCAST_PROOFS = 2_048
-# Levels that one query hands proofs down before they are written.
-STEPS = 6
+# Nodes of a level that one task takes, and levels that one query hands proofs down before they are written.
+TASK_NODES = 16_384
+STEPS = 4
 NO_PROOF = "cast(array() as array<binary>)"
 
 
@@ -63,22 +64,23 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     return found.withColumn("others", F.aggregate(run, F.lit(b""), lambda all_, x: F.concat(all_, x["_digest"]))).drop(*runs)
 
 
-def _grow(leaves: DataFrame, most: int, arity: int) -> tuple[list[DataFrame], DataFrame]:
+def _grow(leaves: DataFrame, rows: int, trees: int, most: int, arity: int) -> tuple[list[DataFrame], DataFrame]:
     """All levels of the trees over ``leaves`` (``tree, at, n, digest``), from the lowest, and each tree's top.
 
     ``n`` is the number of nodes that the tree has on the level, at most ``most``. Levels hold ``others`` too, and no
-    tree that has a single node left.
+    tree that has a single node left. There are ``rows`` leaves in all.
     """
     levels, nodes, tops = [], leaves, leaves.where("n = 1").select("tree", "digest")
     while most > 1:
-        level = cut(_with_siblings(nodes.where("n > 1"), arity))
+        nodes = nodes.where("n > 1")
+        level = cut(_with_siblings(nodes.coalesce(1) if rows <= TASK_NODES else nodes, arity))
         levels.append(level)
         nodes = level.where(F.col("at") % arity == 0).select(
             "tree", F.expr(f"at div {arity}").alias("at"), F.ceil(F.col("n") / arity).alias("n"),
             digest(text(F.concat("digest", "others"))).alias("digest"))
         tops = tops.unionByName(nodes.where("n = 1").select("tree", "digest"))
-        most = -(-most // arity)
-    return levels, cut(tops)
+        most, rows = -(-most // arity), rows // arity + trees
+    return levels, cut(tops.coalesce(1) if trees <= TASK_NODES else tops)
 
 
 def _hand_down(levels: list[DataFrame], arity: int) -> DataFrame:
@@ -93,9 +95,9 @@ def _hand_down(levels: list[DataFrame], arity: int) -> DataFrame:
     return paths.drop("others")
 
 
-def _trees(leaves: DataFrame, most: int, arity: int) -> tuple[DataFrame, DataFrame]:
+def _trees(leaves: DataFrame, rows: int, trees: int, most: int, arity: int) -> tuple[DataFrame, DataFrame]:
     """``leaves`` with their ``proof``, and the top of each tree."""
-    levels, tops = _grow(leaves, most, arity)
+    levels, tops = _grow(leaves, rows, trees, most, arity)
     alone = leaves.where("n = 1").withColumn("proof", F.expr(NO_PROOF))
     return _hand_down(levels, arity).unionByName(alone) if levels else alone, tops
 
@@ -113,13 +115,13 @@ def build(rows: DataFrame, by: str, order: str, leaf: Column, arity: int = 2) ->
     found = rows.select(F.struct(*rows.columns).alias("row"), F.col(by).alias("by"), F.col(order).alias("order"), leaf.alias("digest"))
     found = cut(numbered(found, ["by"], ["order", "digest"]))
     groups = cut(numbered(found.groupBy("by").agg(F.max("size").alias("n")), [], ["by"]))
-    trees, most = groups.agg(F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
+    trees, leaves, most = groups.agg(F.count("*"), *[F.coalesce(c, F.lit(0)) for c in (F.sum("n"), F.max("n"))]).first()
     numbers = small(groups.select(F.col("by").alias("_by"), F.col("position").alias("tree")), trees)
-    leaves = found.join(numbers, F.col("by").eqNullSafe(F.col("_by"))).select(
+    numbered_leaves = found.join(numbers, F.col("by").eqNullSafe(F.col("_by"))).select(
         "row", "tree", F.col("position").alias("at"), F.col("size").alias("n"), "digest")
-    proven, tops = _trees(leaves, most, arity)
+    proven, tops = _trees(numbered_leaves, leaves, trees, most, arity)
     tops, root = _trees(tops.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"),
-                                    F.lit(trees).cast("long").alias("n"), "digest"), trees, arity)
+                                    F.lit(trees).cast("long").alias("n"), "digest"), trees, 1, trees, arity)
     root = root.first()
     tops = tops.select(F.col("at").alias("_tree"), F.col("digest").alias("subroot"), F.col("proof").alias("top_proof"))
     return proven.join(F.broadcast(tops) if trees <= BROADCAST_PROOFS else tops, F.col("tree") == F.col("_tree")).select(
