@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.money import commission
 from tapledger.model import Tables
-from tapledger.operators.ledger import distinct_lines, distinct_transactions, order_lines
+from tapledger.operators.ledger import distinct_lines, distinct_transactions, lines_in, order_lines
 
 
 def deal_spans(deals: DataFrame) -> DataFrame:
@@ -63,6 +63,19 @@ def item_commission(t: Tables) -> DataFrame:
         "txn_id", "line_no", "vendor_id", "deal_id", "commission_bp", "amount", "commission")
 
 
+def with_order_commission(t: Tables, tx: DataFrame, period=None) -> DataFrame:
+    """``tx``, distinct transactions, with the ``commission`` of all their lines (null without lines).
+
+    The lines join the transactions at hand, and both stay partitioned by ``txn_id``, so the ledger is read and
+    shuffled once.
+    """
+    lines = lines_in(t, "txn_id", "line_no", "vendor_id", "deal_id", "amount", "vat_bp", period=period)
+    joined = tx.withColumnRenamed("amount", "txn_amount").join(lines, "txn_id", "left")
+    keys = [c if c != "amount" else "txn_amount" for c in tx.columns]
+    return with_commission(joined, t.deals).groupBy(*keys).agg(
+        F.sum(F.when(F.col("line_no").isNotNull(), F.col("commission"))).alias("commission")).withColumnRenamed("txn_amount", "amount")
+
+
 def priced_lines(t: Tables, *cols: str, period=None, orders: DataFrame | None = None) -> DataFrame:
     """Distinct order lines of orders in ``period`` with their commission."""
     lines = order_lines(t, period=period, orders=orders)

@@ -88,6 +88,16 @@ def ledger(t: Tables, *cols: str, period=None, where: Column | None = None, keye
     return distinct_transactions(tx, *cols, keyed=keyed)
 
 
+def lines_in(t: Tables, *cols: str, period=None) -> DataFrame:
+    """Distinct order lines; of those stored by event day, only the days of ``period``."""
+    items = t.transaction_items
+    if "event_day" in items.columns:
+        items = items.where(day_range(period)).drop("event_day") if period else items.drop("event_day")
+    if t.deduplicated:
+        return items.select(*cols) if cols else items
+    return distinct_lines(items, *cols)
+
+
 def order_lines(t: Tables, *line_cols: str, period=None, order_cols=("created_at", "chip_id"),
                 orders: DataFrame | None = None) -> DataFrame:
     """Distinct order lines with the ``created_at`` and ``chip_id`` of their order.
@@ -100,16 +110,7 @@ def order_lines(t: Tables, *line_cols: str, period=None, order_cols=("created_at
         orders = ledger(t, "txn_id", *order_cols, period=period, where=F.col("txn_type") == "order")
     else:
         orders = orders.where(F.col("txn_type") == "order").select("txn_id", *order_cols)
-    items = t.transaction_items
-    if "event_day" in items.columns:
-        if period:
-            items = items.where(day_range(period))
-        items = items.drop("event_day")
-    if t.deduplicated:
-        lines = items.select(*line_cols) if line_cols else items
-    else:
-        lines = distinct_lines(items, *line_cols) if line_cols else distinct_lines(items)
-    return lines.join(orders, "txn_id")
+    return lines_in(t, *line_cols, period=period).join(orders, "txn_id")
 
 
 def with_event_day(df: DataFrame, ts: str = "created_at", name: str = "event_day") -> DataFrame:

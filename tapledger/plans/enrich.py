@@ -44,9 +44,7 @@ def enrich_transactions(spark: SparkSession, source) -> DataFrame:
     """One row per transaction with its kind, chip type, event day and commission."""
     t = tables(spark, source)
     tx = ledger(t, "chip_id", "txn_type", "payment_method", "place_id", "amount", "created_at", keyed=True)
-    per_order = commission.priced_lines(t, "txn_id", "commission").groupBy("txn_id").agg(
-        F.sum("commission").alias("commission"))
-    tx = tx.join(per_order, "txn_id", "left")
+    tx = commission.with_order_commission(t, tx)
     tx = lookup(tx, t.chips.select("chip_id", "chip_type"), "chip_id")
     typ, amt = F.col("txn_type"), F.col("amount")
     kind = (F.when((typ == "topup") & (amt >= 0), "topup").when((typ == "topup") & (amt < 0), "topup_refund")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.money import pct
 from tapledger.functions.time import hour_of, minutes_between, slot_start
 from tapledger.model import Tables, tables
-from tapledger.operators.commission import priced_lines
+from tapledger.operators.commission import with_order_commission
 from tapledger.operators.ledger import ledger, lookup, order_lines
 from tapledger.plans.common import ranked, with_total
 
@@ -38,16 +38,13 @@ def time_series(spark: SparkSession, source, granularity_minutes: int = 60, day_
     """Counts, sums and commission per fixed-width slot, empty slots as zeros.
 
     Slots start at ``day_start_hour`` on each date plus whole multiples of
-    the width. Commission is aggregated per order first, so the join to the
-    ledger is one row per transaction on both sides.
+    the width.
     """
     if granularity_minutes not in GRANULARITIES:
         raise ValueError(f"granularity_minutes must be one of {GRANULARITIES}")
     t = tables(spark, source)
     tx = ledger(t, "chip_id", "txn_type", "amount", "created_at", period=period, keyed=True)
-    comm = priced_lines(t, "txn_id", "commission", period=period).groupBy("txn_id").agg(
-        F.sum("commission").alias("commission"))
-    tx = tx.join(comm, "txn_id", "left")
+    tx = with_order_commission(t, tx, period)
     # Only VIP chips matter here; their id set is a small share of all chips,
     # so the join can broadcast it instead of shuffling the ledger by chip.
     vip_chips = t.chips.where(F.col("chip_type") == "VIP").select("chip_id", F.lit(True).alias("is_vip")).distinct()
@@ -64,11 +61,14 @@ def time_series(spark: SparkSession, source, granularity_minutes: int = 60, day_
         _count_if(topup & ~vip).alias("topup_count"), _sum_if(topup & ~vip).alias("topup_amount"),
         _count_if(topup & vip).alias("vip_topup_count"), _sum_if(topup & vip).alias("vip_topup_amount"),
     )
+    # Each slot also gives the empty ones up to the next, so that the ledger is not read again for their range.
     step = F.expr(f"INTERVAL {int(granularity_minutes)} MINUTES")
-    spine = per.agg(F.min("slot_start").alias("lo"), F.max("slot_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", step)).alias("slot_start"))
-    out = spine.join(per, "slot_start", "left")
-    return out.select("slot_start", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in SERIES_COLUMNS])
+    following = F.lead("slot_start").over(Window.orderBy("slot_start"))
+    filled = per.withColumn("until", F.coalesce(following - step, F.col("slot_start"))).select(
+        F.explode(F.sequence("slot_start", "until", step)).alias("slot"), "*")
+    own = F.col("slot") == F.col("slot_start")
+    return filled.select(F.col("slot").alias("slot_start"), *[
+        F.when(own, F.coalesce(F.col(c), F.lit(0))).otherwise(0).cast("long").alias(c) for c in SERIES_COLUMNS])
 
 
 def pick_series(series: DataFrame, txn_type: str = "all", metric: str = "count") -> DataFrame:
@@ -192,16 +192,14 @@ def best_vendors(spark: SparkSession, source, period=None, k: int | None = 10) -
     t = tables(spark, source)
     lines = order_lines(t, "txn_id", "line_no", "vendor_id", period=period)
     pairs = lines.select("vendor_id", "txn_id", "chip_id").distinct()
-    # One rollup yields the per-vendor counts and, in its grand-total row,
-    # the distinct chips over all orders (distinct counts do not add up).
-    rolled = pairs.rollup("vendor_id").agg(
-        F.count("*").alias("transaction_count"), F.count_distinct("chip_id").alias("customer_count"),
-        F.grouping("vendor_id").alias("g"))
+    # Vendors' orders add up, but not their customers: those of all vendors are counted apart, from one row per vendor and chip.
+    by_chip = pairs.groupBy("vendor_id", "chip_id").agg(F.count("*").alias("orders"))
+    per = by_chip.groupBy("vendor_id").agg(F.sum("orders").alias("transaction_count"), F.count("chip_id").alias("customer_count"))
+    chips = by_chip.select("chip_id").distinct().agg(F.count("chip_id").alias("all_chips"))
     whole = Window.partitionBy()
-    rolled = rolled.select(
-        "*", F.max(F.when(F.col("g") == 1, F.col("transaction_count"))).over(whole).alias("all_orders"),
-        F.max(F.when(F.col("g") == 1, F.col("customer_count"))).over(whole).alias("all_chips"))
-    per = rolled.where(F.col("g") == 0).join(t.merchants.select("vendor_id", "legal_name"), "vendor_id", "left")
+    counted = per.withColumn("g", F.lit(0)).unionByName(chips.withColumn("g", F.lit(1)), allowMissingColumns=True)
+    counted = counted.select("*", F.sum("transaction_count").over(whole).alias("all_orders")).withColumn("all_chips", F.max("all_chips").over(whole))
+    per = counted.where(F.col("g") == 0).join(t.merchants.select("vendor_id", "legal_name"), "vendor_id", "left")
     per = per.select(
         "vendor_id", "legal_name", "transaction_count", "customer_count",
         pct("transaction_count", "all_orders").alias("order_share"),

@@ -66,3 +66,15 @@ def test_statement_scans_each_fact_once_per_need(spark, small):
     plan = _plan(cashflow.cashflow_summary(spark, small))
     assert plan.count("transactions.parquet") == 2
     assert plan.count("transaction_items.parquet") == 1
+
+
+@pytest.mark.parametrize("query", [throughput.time_series, enrich.enrich_transactions])
+def test_ledger_is_read_once_for_commission(spark, small, query):
+    df = query(spark, small)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("transactions.parquet") == 1
+
+
+def test_vendor_ranking_expands_no_rows(spark, small):
+    assert "Expand" not in _plan(throughput.best_vendors(spark, small))

@@ -32,7 +32,8 @@ QUERIES = {
     **{n: getattr(profiles, n) for n in ("chip_activity", "chip_spend_stats", "chip_refund_profile", "chip_account_profile")},
     "clean_refund_export": refunds.clean_refund_export,
     "enrich_products": enrich.enrich_products,
-    "anonymize_tables": privacy.anonymize_tables,
+    # The secret is made up for the test.
+    "anonymize_tables": lambda spark, path: privacy.anonymize_tables(spark, path, "made-up-secret"),
     **{n: getattr(ingest, n) for n in ("load_tables", "clean_ledger", "event_subset", "materialize_hourly_summary")},
 }
 
