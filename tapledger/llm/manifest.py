@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.llm.frames import cut, small
+from tapledger.llm.frames import cut, shared_folder, small
 from tapledger.llm.order import numbered
 
 # Nodes whose proofs, of up to some 2 KB each, may be sent to every executor.
@@ -25,6 +25,13 @@ STEPS = 4
 NO_PROOF = "cast(array() as array<binary>)"
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table. A checkpoint would keep what Spark infers about its columns, which doubles with every level."""
+    folder = shared_folder(df.sparkSession, "manifest")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def text(digests: Column) -> Column:
     """One or more digests as hexadecimal text."""
     return F.lower(F.hex(digests))
@@ -73,14 +80,15 @@ def _grow(leaves: DataFrame, rows: int, trees: int, most: int, arity: int) -> tu
     levels, nodes, tops = [], leaves, leaves.where("n = 1").select("tree", "digest")
     while most > 1:
         nodes = nodes.where("n > 1")
-        level = cut(_with_siblings(nodes.coalesce(1) if rows <= TASK_NODES else nodes, arity))
+        level = _stored(_with_siblings(nodes.coalesce(1) if rows <= TASK_NODES else nodes, arity))
+        level = level.coalesce(1) if rows <= TASK_NODES else level
         levels.append(level)
         nodes = level.where(F.col("at") % arity == 0).select(
             "tree", F.expr(f"at div {arity}").alias("at"), F.ceil(F.col("n") / arity).alias("n"),
             digest(text(F.concat("digest", "others"))).alias("digest"))
         tops = tops.unionByName(nodes.where("n = 1").select("tree", "digest"))
         most, rows = -(-most // arity), rows // arity + trees
-    return levels, cut(tops.coalesce(1) if trees <= TASK_NODES else tops)
+    return levels, _stored(tops.coalesce(1) if trees <= TASK_NODES else tops)
 
 
 def _hand_down(levels: list[DataFrame], arity: int) -> DataFrame:
@@ -91,7 +99,7 @@ def _hand_down(levels: list[DataFrame], arity: int) -> DataFrame:
         up = F.broadcast(up) if above.count() <= BROADCAST_PROOFS else up.hint("merge")
         paths = level.join(up, (F.col("_tree") == F.col("tree")) & (F.col("_at") == F.expr(f"at div {arity}")), "left").withColumn(
             "proof", F.concat(F.array("others"), F.coalesce("_proof", F.expr(NO_PROOF)))).drop("_tree", "_at", "_proof")
-        paths = cut(paths) if step % STEPS == 0 else paths
+        paths = _stored(paths) if step % STEPS == 0 else paths
     return paths.drop("others")
 
 
