@@ -78,6 +78,12 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _share_of(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Of each row of ``x``, changed in place, the share of the entry ``at``. No entry may be large, as none is behind a tanh."""
+    np.exp(x, out=x)
+    return x[np.arange(len(at)), at] / (x @ np.ones(x.shape[1], x.dtype))
+
+
 def _window(x: np.ndarray) -> np.ndarray:
     """Each block of ``x`` after the block before it."""
     return np.concatenate([np.concatenate([x[:1], x[:-1]]), x], 1)
@@ -108,10 +114,9 @@ def shares(w: Weights, first: np.ndarray, last: np.ndarray, starts: np.ndarray,
     """
     hidden, seen = _attend(w, first, last, starts)[-1][at], first.ravel()[at]
     cls, member = np.divmod(ids, MEMBERS)
-    found = _softmax(hidden @ w["class"] + w["class_after"][seen])[np.arange(len(ids)), cls]
+    found = _share_of(hidden @ w["class"] + w["class_after"][seen], cls)
     for c, rows in _by_class(cls):
-        inner = _softmax(hidden[rows] @ w["member"][c] + w["member_after"][c][seen[rows] // MEMBERS])
-        found[rows] *= inner[np.arange(len(rows)), member[rows]]
+        found[rows] *= _share_of(hidden[rows] @ w["member"][c] + w["member_after"][c][seen[rows] // MEMBERS], member[rows])
     return found
 
 
