@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapledger.functions.money import pct
-from tapledger.functions.time import event_day
+from tapledger.functions.time import event_day, in_period
 from tapledger.model import SALES_CATEGORIES, Tables, tables
 from tapledger.operators.balances import LEDGER_COLUMNS, chip_ledger, settled_balances
 from tapledger.operators.commission import priced_lines
@@ -130,10 +130,17 @@ def vendor_settlement(spark: SparkSession, source, period=None) -> DataFrame:
     return out.withColumn("payout", F.col("sales") - F.col("commission"))
 
 
-def _balance_totals(t: Tables, led: DataFrame | None = None, extra: tuple = ()) -> DataFrame:
-    b = settled_balances(t, led)
+def _starts(period) -> bool:
+    return bool(period) and period[0] is not None
+
+
+def _balance_totals(t: Tables, led: DataFrame | None = None, extra: tuple = (), period=None) -> DataFrame:
+    b = settled_balances(t, led, period)
     vip, not_vip = "chip_type = 'VIP'", "chip_type IS DISTINCT FROM 'VIP'"
+    opening = (_sum_if("true", "opening_balance").alias("opening"),
+               _sum_if(not_vip, "opening_balance").alias("opening_unclaimed")) if _starts(period) else ()
     return b.agg(
+        *opening,
         *[_sum_if("true", c).alias(c) for c in extra],
         _sum_if("true", "topped_up").alias("topped_up"),
         _sum_if("true", "spent").alias("spent"),
@@ -148,19 +155,23 @@ def _balance_totals(t: Tables, led: DataFrame | None = None, extra: tuple = ())
 FUNNEL_STAGES = ("topped_up", "spent", "onsite_refunds", "bank_refunds", "vip_leftover", "integrity_errors", "unclaimed")
 
 
-def balance_funnel(spark: SparkSession, source) -> DataFrame:
-    """Seven stages from credit topped up to credit left unclaimed (whole history).
+def balance_funnel(spark: SparkSession, source, period=None) -> DataFrame:
+    """Seven stages from credit topped up to credit left unclaimed.
 
     ``remaining`` runs down from the top-up total; the sixth stage's
-    remaining equals the unclaimed amount.
+    remaining equals the unclaimed amount. A ``period`` that starts during
+    the event has a stage 0, the credit on all chips at its start.
     """
     t = tables(spark, source)
-    totals = _balance_totals(t)
-    rows, remaining = [], None
+    totals = _balance_totals(t, period=period)
+    rows, remaining = [], F.lit(0)
+    if _starts(period):
+        remaining = F.col("opening")
+        rows.append([F.lit(0), F.lit("opening"), remaining, remaining])
     for i, stage in enumerate(FUNNEL_STAGES, start=1):
         amount = F.col(stage)
         if i == 1:
-            remaining = amount
+            remaining = remaining + amount
         elif i < 7:
             remaining = remaining - amount
         rows.append([F.lit(i), F.lit(stage), amount, amount if i == 7 else remaining])
@@ -168,22 +179,27 @@ def balance_funnel(spark: SparkSession, source) -> DataFrame:
         F.col("stage_no").cast("int"), "stage", "amount", "remaining")
 
 
-def balance_integrity(spark: SparkSession, source) -> DataFrame:
-    """Chips whose ledger sum disagrees with their last recorded balance."""
+def balance_integrity(spark: SparkSession, source, period=None) -> DataFrame:
+    """Chips whose ledger sum disagrees with their last recorded balance, as both stand at the end of ``period``."""
     t = tables(spark, source)
-    led = chip_ledger(t).where(F.col("last_balance").isNotNull() & (F.col("ledger_balance") != F.col("last_balance")))
+    led = chip_ledger(t, period[1] if period else None).where(F.col("last_balance").isNotNull() & (F.col("ledger_balance") != F.col("last_balance")))
     return led.join(t.chips.select("chip_id", "is_blocked"), "chip_id", "left").select(
         "chip_id", "is_blocked", "ledger_balance", "last_balance",
         (F.col("ledger_balance") - F.col("last_balance")).alias("integrity_error"))
 
 
-def unused_balance_split(spark: SparkSession, source) -> DataFrame:
-    """Bank-refunded versus unclaimed credit per chip type, and a total over non-VIP chips."""
+def unused_balance_split(spark: SparkSession, source, period=None) -> DataFrame:
+    """Bank-refunded versus unclaimed credit per chip type, and a total over all non-VIP chips.
+
+    Chips that only the ledger or refunds know have no type; they count in the
+    total alone. With a ``period``, refunds are those approved in it and
+    unclaimed credit is what is on the chips at its end.
+    """
     t = tables(spark, source)
-    b = t.chips.select("chip_id").join(settled_balances(t), "chip_id", "left")
-    per = b.groupBy("chip_type").agg(
+    b = settled_balances(t, period=period).join(t.chips.select("chip_id", F.lit(True).alias("known")), "chip_id", "left")
+    per = b.groupBy("chip_type", "known").agg(
         F.sum("bank_refunded").alias("refunded"), F.sum("actual_balance").alias("unclaimed"))
-    groups = per.select("chip_type", F.lit(False).alias("is_total"), "refunded", "unclaimed")
+    groups = per.where("known").select("chip_type", F.lit(False).alias("is_total"), "refunded", "unclaimed")
     total = per.where(F.coalesce(F.col("chip_type") != "VIP", F.lit(True))).agg(
         _lsum(F.lit(True), "refunded").alias("refunded"), _lsum(F.lit(True), "unclaimed").alias("unclaimed"))
     total = total.select(F.lit(None).cast("string").alias("chip_type"), F.lit(True).alias("is_total"), "refunded", "unclaimed")
@@ -207,8 +223,11 @@ def _floor_share(share, col: str) -> F.Column:
     return F.floor(F.lit(Decimal(str(share))).cast("decimal(20,10)") * F.col(col)).cast("long")
 
 
-def cashflow_summary(spark: SparkSession, source, expense_share=1, unclaimed_share=1) -> DataFrame:
-    """The one-row financial statement (whole history, minor units).
+def cashflow_summary(spark: SparkSession, source, expense_share=1, unclaimed_share=1, period=None) -> DataFrame:
+    """The one-row financial statement in minor units, of the whole history or of a ``period``.
+
+    Unclaimed credit is a flow here: what the period added to it. Statements
+    of periods that follow each other therefore add up to that of all of them.
 
     Two one-row aggregates, one over chips (top-ups, chipless sales and
     balances from a single pass over the ledger) and one over order lines,
@@ -218,18 +237,20 @@ def cashflow_summary(spark: SparkSession, source, expense_share=1, unclaimed_sha
     t = tables(spark, source)
     # One pass over the de-duplicated ledger, keyed by chip, yields both the
     # statement's top-up and chipless-sale sums and every chip's balance.
-    topup = "txn_type = 'topup' AND amount > 0"
-    non_chip = "txn_type = 'order' AND chip_id IS NULL"
+    topup = "counted AND txn_type = 'topup' AND amount > 0"
+    non_chip = "counted AND txn_type = 'order' AND chip_id IS NULL"
+    since, until = period or (None, None)
     sums = (
         *[_sum_if(f"{topup} AND payment_method = '{m}'").alias(f"top_up_{m}") for m in TOP_UP_METHODS],
         *[_sum_if(f"{non_chip} AND payment_method = '{m}'").alias(f"non_chip_{m}") for m in ("card", "cash")],
     )
-    per_chip = chip_ledger(t, tx=ledger(t, *LEDGER_COLUMNS), extra=sums)
+    per_chip = chip_ledger(t, tx=ledger(t, *LEDGER_COLUMNS, period=(None, until)), extra=sums, since=since)
     extra = tuple([f"top_up_{m}" for m in TOP_UP_METHODS] + ["non_chip_card", "non_chip_cash"])
-    chip_part = _balance_totals(t, per_chip, extra).select(
+    added = F.expr("unclaimed - opening_unclaimed" if _starts(period) else "unclaimed")
+    chip_part = _balance_totals(t, per_chip, extra, period).select(
         *extra, F.col("bank_refunds").alias("balance_unused_refunded"),
-        F.col("unclaimed").alias("balance_unused_unclaimed"))
-    lines = vendor_lines(t).select(
+        added.alias("balance_unused_unclaimed"))
+    lines = vendor_lines(t, period).select(
         "amount", "commission", F.coalesce(F.col("is_organizer"), F.lit(False)).alias("org"),
         sales_category(EXTERNAL_CATEGORIES).alias("ext_cat"), sales_category(ORGANIZER_CATEGORIES).alias("org_cat"))
     lines_part = lines.agg(
@@ -262,9 +283,9 @@ def cashflow_summary(spark: SparkSession, source, expense_share=1, unclaimed_sha
     return w.select(*CASHFLOW_COLUMNS)
 
 
-def organizer_revenue(spark: SparkSession, source) -> DataFrame:
+def organizer_revenue(spark: SparkSession, source, period=None) -> DataFrame:
     """Commission, own sales less expenses, and unclaimed credit, with shares of revenue."""
-    s = cashflow_summary(spark, source)
+    s = cashflow_summary(spark, source, period=period)
     out = s.select(
         F.col("vendor_external_commission").alias("commission"),
         (F.col("vendor_organizer_sales") - F.col("vendor_organizer_expenses")).alias("own_sales_net"),
@@ -299,32 +320,34 @@ CASHFLOW_EDGES = (
 )
 
 
-def cashflow_edges(spark: SparkSession, source) -> DataFrame:
+def cashflow_edges(spark: SparkSession, source, period=None) -> DataFrame:
     """The eighteen ``(source, target, value)`` money flows of the statement, zeros kept."""
-    s = cashflow_summary(spark, source)
+    s = cashflow_summary(spark, source, period=period)
     own_net = F.col("vendor_organizer_sales") - F.col("vendor_organizer_expenses")
     rows = [[F.lit(a), F.lit(b), F.col(v) if v else own_net] for a, b, v in CASHFLOW_EDGES]
     return s.select(stack(rows, ["source", "target", "value"])).select("source", "target", F.col("value").cast("long"))
 
 
-def ticket_sales(spark: SparkSession, source) -> DataFrame:
+def ticket_sales(spark: SparkSession, source, period=None) -> DataFrame:
     """Online ticket count and revenue per ticket type id (names repeat across ids)."""
     t = tables(spark, source)
-    tickets = t.online_orders.select(F.inline("tickets"))
+    tickets = t.online_orders.where(in_period("created_at", period)).select(F.inline("tickets"))
     return tickets.groupBy("ticket_type_id").agg(
         F.min("ticket_type").alias("ticket_type"), F.count("*").alias("ticket_count"),
         F.sum("price").cast("long").alias("revenue")).select("ticket_type_id", "ticket_type", "ticket_count", "revenue")
 
 
-def revenue_breakdown(spark: SparkSession, source) -> DataFrame:
+def revenue_breakdown(spark: SparkSession, source, period=None) -> DataFrame:
     """Revenue sources as rows: commission by vendor, unclaimed credit by chip type,
-    tickets by type and organizer sales by category."""
+    tickets by type and organizer sales by category.
+
+    As in the statement, unclaimed credit is what a ``period`` added to it."""
     t = tables(spark, source)
     # One aggregation over the order lines serves both line-based parts: an
     # external vendor's line adds its commission to the vendor's row, an
     # organizer line its amount to its category's row.
     org = F.coalesce(F.col("is_organizer"), F.lit(False))
-    keyed = vendor_lines(t).select(
+    keyed = vendor_lines(t, period).select(
         F.when(org, F.lit("own_sales")).otherwise(F.lit("commission")).alias("grouped"),
         F.when(~org, F.col("vendor_id")).alias("category_id"),
         F.when(org, F.coalesce(F.col("category"), F.lit("other"))).alias("own_category"),
@@ -334,13 +357,14 @@ def revenue_breakdown(spark: SparkSession, source) -> DataFrame:
     lines_part = lines_part.select(
         "grouped", F.coalesce("own_category", "legal_name").alias("category"), "category_id", "value",
         (F.col("grouped") == "commission").alias("is_direct"))
-    bal = settled_balances(t).where(F.col("chip_type").isNotNull() & (F.col("chip_type") != "VIP"))
+    added = F.expr("actual_balance - opening_balance" if _starts(period) else "actual_balance")
+    bal = settled_balances(t, period=period).where(F.col("chip_type").isNotNull() & (F.col("chip_type") != "VIP"))
     unclaimed = t.chips.select("chip_type").where(F.col("chip_type") != "VIP").distinct().join(
-        bal.groupBy("chip_type").agg(F.sum("actual_balance").alias("value")), "chip_type", "left").select(
+        bal.groupBy("chip_type").agg(F.sum(added).alias("value")), "chip_type", "left").select(
         F.lit("unclaimed").alias("grouped"), F.col("chip_type").alias("category"),
         F.lit(None).cast("long").alias("category_id"), F.coalesce("value", F.lit(0)).alias("value"),
         F.lit(True).alias("is_direct"))
-    tickets = ticket_sales(spark, t).select(
+    tickets = ticket_sales(spark, t, period).select(
         F.lit("tickets").alias("grouped"), F.col("ticket_type").alias("category"),
         F.col("ticket_type_id").alias("category_id"), F.col("revenue").alias("value"), F.lit(False).alias("is_direct"))
     out = lines_part.unionByName(unclaimed).unionByName(tickets)

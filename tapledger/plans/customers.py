@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapledger.functions.money import pct
-from tapledger.functions.time import event_day, hour_of
+from tapledger.functions.time import event_day, hour_of, in_period
 from tapledger.model import Tables, tables
 from tapledger.operators.ledger import ledger
 from tapledger.operators.profiles import chip_account_profile, chip_refund_profile
@@ -47,10 +47,10 @@ def attendance_summary(spark: SparkSession, source, period=None) -> DataFrame:
                                              F.col("b.active_chips").cast("long").alias("busiest_day_chips"))
 
 
-def online_preload_rate(spark: SparkSession, source) -> DataFrame:
-    """How many Online chips loaded credit online in advance, and their share."""
+def online_preload_rate(spark: SparkSession, source, period=None) -> DataFrame:
+    """How many Online chips loaded credit online in advance (in ``period``), and their share of all Online chips."""
     t = tables(spark, source)
-    preloaded = ledger(t, "chip_id", "txn_type", "payment_method", "amount",
+    preloaded = ledger(t, "chip_id", "txn_type", "payment_method", "amount", period=period,
                        where=(F.col("txn_type") == "topup") & (F.col("payment_method") == "online")
                        & (F.col("amount") > 0)).select("chip_id")
     online = t.chips.where(F.col("chip_type") == "Online").select("chip_id")
@@ -68,37 +68,46 @@ def customer_types(spark: SparkSession, source, event_id: int | None = None) ->
     return per.select("chip_type", "chip_count", pct("chip_count", F.sum("chip_count").over(Window.partitionBy())).alias("share"))
 
 
-def platform_usage(spark: SparkSession, source) -> DataFrame:
-    """Chips per platform: account source, else latest online order source, else refund source."""
+def platform_usage(spark: SparkSession, source, period=None) -> DataFrame:
+    """Chips per platform: account source, else latest online order source, else refund source.
+
+    With a ``period``, only chips with a transaction in it count.
+    """
     t = tables(spark, source)
     acc = chip_account_profile(spark, t).select("chip_id", "a_source", "eo_source")
     ref = chip_refund_profile(spark, t).select("chip_id", "br_source")
-    chips = t.chips.select("chip_id").join(acc, "chip_id", "left").join(ref, "chip_id", "left")
+    chips = t.chips.select("chip_id")
+    if period:
+        chips = chips.join(t.transactions.where(in_period("created_at", period)).select("chip_id"), "chip_id", "left_semi")
+    chips = chips.join(acc, "chip_id", "left").join(ref, "chip_id", "left")
     src = F.coalesce("a_source", "eo_source", "br_source", F.lit("unknown")).alias("source")
     per = chips.groupBy(src).agg(F.count("*").alias("customer_count"))
     return per.select("source", "customer_count",
                       pct("customer_count", F.sum("customer_count").over(Window.partitionBy())).alias("share"))
 
 
-def refund_banks(spark: SparkSession, source) -> DataFrame:
-    """Chips per bank of their latest refund request; chips without a bank are left out of shares."""
-    ref = chip_refund_profile(spark, tables(spark, source))
+def refund_banks(spark: SparkSession, source, period=None) -> DataFrame:
+    """Chips per bank of their latest refund request; chips without a bank are left out of shares.
+
+    With a ``period``, chips whose latest request was made in it.
+    """
+    ref = chip_refund_profile(spark, tables(spark, source)).where(in_period("br_created_at", period))
     per = ref.groupBy(F.col("br_bank").alias("bank_name")).agg(F.count("*").alias("chip_count"))
     with_bank = F.sum(F.when(F.col("bank_name").isNotNull(), F.col("chip_count"))).over(Window.partitionBy())
     return per.select("bank_name", "chip_count",
                       F.when(F.col("bank_name").isNotNull(), pct("chip_count", with_bank)).alias("share"))
 
 
-def card_schemes(spark: SparkSession, source) -> DataFrame:
+def card_schemes(spark: SparkSession, source, period=None) -> DataFrame:
     """Card payments by scheme, overall and by channel (online, onsite)."""
     t = tables(spark, source)
-    tx = ledger(t, "txn_type", "payment_method", "card_brand", "amount", where=F.col("amount") > 0)
+    tx = ledger(t, "txn_type", "payment_method", "card_brand", "amount", period=period, where=F.col("amount") > 0)
     # One pass over the ledger: each card payment gets its channel, others none.
     channel = (F.when(F.col("payment_method") == "card", F.lit("onsite"))
                .when((F.col("txn_type") == "topup") & (F.col("payment_method") == "online")
                      & F.col("card_brand").isNotNull(), F.lit("online")))
     ledger_cards = tx.select(channel.alias("channel"), "card_brand").where(F.col("channel").isNotNull())
-    online_orders = t.online_orders.where(F.col("payment_method") == "card").select(
+    online_orders = t.online_orders.where(in_period("created_at", period) & (F.col("payment_method") == "card")).select(
         F.lit("online").alias("channel"), "card_brand")
     payments = ledger_cards.unionByName(online_orders)
     by_channel = payments.groupBy("channel", "card_brand").agg(F.count("*").alias("payment_count"))
@@ -117,15 +126,19 @@ def _hourly_curve(per_hour: DataFrame, count: str, total: str) -> DataFrame:
     return out.select("hour", count, F.sum(count).over(running).cast("long").alias(total)).orderBy("hour")
 
 
-def arrival_curve(spark: SparkSession, source, event_id: int | None = None) -> DataFrame:
-    """New chips per hour of their first registration, with the running total."""
+def _registered(tx: DataFrame, period) -> DataFrame:
+    """``chip_id, first``: the chips whose first registration lies in ``period``."""
+    return tx.groupBy("chip_id").agg(F.min("created_at").alias("first")).where(in_period("first", period))
+
+
+def arrival_curve(spark: SparkSession, source, event_id: int | None = None, period=None) -> DataFrame:
+    """New chips per hour of their first registration (in ``period``), with the running total."""
     t = tables(spark, source)
     where = (F.col("txn_type") == "chip_register") & F.col("chip_id").isNotNull()
     if event_id is not None:
         where = where & (F.col("event_id") == event_id)
-    reg = ledger(t, "chip_id", "txn_type", "event_id", "created_at", where=where)
-    first = reg.groupBy("chip_id").agg(F.min("created_at").alias("first"))
-    per_hour = first.groupBy(hour_of("first").alias("hour")).agg(F.count("*").alias("register_count"))
+    reg = ledger(t, "chip_id", "txn_type", "event_id", "created_at", period=(None, period[1]) if period else None, where=where)
+    per_hour = _registered(reg, period).groupBy(hour_of("first").alias("hour")).agg(F.count("*").alias("register_count"))
     return _hourly_curve(per_hour, "register_count", "total_register_count")
 
 
@@ -142,11 +155,11 @@ def topup_curve(spark: SparkSession, source, period=None) -> DataFrame:
     return _hourly_curve(per_hour, "topup_count", "total_topup_count")
 
 
-def daily_peaks(spark: SparkSession, source) -> DataFrame:
+def daily_peaks(spark: SparkSession, source, period=None) -> DataFrame:
     """Per curve and event day: peak hour (earliest on ties), peak count, day total and share."""
-    arrivals = arrival_curve(spark, source).select(F.lit("arrivals").alias("curve"), "hour",
+    arrivals = arrival_curve(spark, source, period=period).select(F.lit("arrivals").alias("curve"), "hour",
                                                    F.col("register_count").alias("n"))
-    topups = topup_curve(spark, source).select(F.lit("topups").alias("curve"), "hour", F.col("topup_count").alias("n"))
+    topups = topup_curve(spark, source, period).select(F.lit("topups").alias("curve"), "hour", F.col("topup_count").alias("n"))
     curves = arrivals.unionByName(topups).where(F.col("n") > 0).withColumn("day", event_day("hour"))
     per_day = curves.groupBy("curve", "day").agg(
         F.min_by(F.struct("hour", "n"), F.struct(-F.col("n"), F.col("hour"))).alias("peak"),
@@ -166,16 +179,17 @@ def topup_frequency(spark: SparkSession, source, period=None) -> DataFrame:
         F.count("*").alias("count"))
 
 
-def time_to_first_transaction(spark: SparkSession, source) -> DataFrame:
+def time_to_first_transaction(spark: SparkSession, source, period=None) -> DataFrame:
     """Whole minutes from first registration to the first later transaction, per chip type and overall.
 
     Minutes are first counted per ``(chip_type, minutes)``; mean, mode,
     median and max are then computed from those counts, so no group ever
-    holds its chips' values, only its distinct minute values.
+    holds its chips' values, only its distinct minute values. A ``period``
+    picks the chips first registered in it, whenever they went on.
     """
     t = tables(spark, source)
     tx = ledger(t, "chip_id", "txn_type", "created_at", where=F.col("chip_id").isNotNull())
-    reg = tx.where(F.col("txn_type") == "chip_register").groupBy("chip_id").agg(F.min("created_at").alias("reg_at"))
+    reg = _registered(tx.where(F.col("txn_type") == "chip_register"), period).withColumnRenamed("first", "reg_at")
     # A single chip may carry a large share of all rows. Its rows are spread
     # over salt values and the one-row-per-chip registration side is repeated
     # for every salt, so the join and the first minimum never put one chip's

@@ -67,13 +67,13 @@ def chip_balances(spark: SparkSession, source, to=None, refunds_until=None) -> D
     return balances.chip_balances(tables(spark, source), to=to, refunds_until=refunds_until)
 
 
-def program_activity(spark: SparkSession, source, stage: str | None = None) -> DataFrame:
+def program_activity(spark: SparkSession, source, stage: str | None = None, period=None) -> DataFrame:
     """Orders, net sales and distinct customers during each lineup entry ``[start, end)``.
 
     Interval join: each entry is expanded to the hours it touches (a few
     rows per entry), orders are matched on their hour with an equi-join and
     the exact range is checked on the pairs. Overlapping entries each count
-    the same order.
+    the same order. With a ``period``, only its orders count.
     """
     t = tables(spark, source)
     lineup = t.lineup
@@ -83,7 +83,7 @@ def program_activity(spark: SparkSession, source, stage: str | None = None) -> D
     hours = lineup.where(F.col("end_time") > F.col("start_time")).select(
         "entry_id", "start_time", "end_time",
         F.explode(F.sequence(hour_of("start_time"), last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    orders = ledger(t, "chip_id", "txn_type", "amount", "created_at", where=F.col("txn_type") == "order").withColumn(
+    orders = ledger(t, "chip_id", "txn_type", "amount", "created_at", period=period, where=F.col("txn_type") == "order").withColumn(
         "hour", hour_of("created_at"))
     matched = orders.join(hours, "hour").where(
         (F.col("created_at") >= F.col("start_time")) & (F.col("created_at") < F.col("end_time")))
