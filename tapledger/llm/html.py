@@ -1,9 +1,11 @@
 """Main text of web pages by two passes over their blocks.
 
-Blocks that are mostly links are left out. Of an article, all others are
-kept. Elsewhere the first pass decides longer blocks by their share of stop
-words, or by length alone on pages in a language without known ones, and the
-second gives short blocks the label of their nearest decided neighbour.
+Blocks that are mostly links are left out. The first pass decides longer
+blocks by their share of stop words, or by length alone on pages in a language
+without known ones; the second gives the others the label of their nearest
+decided neighbour. Articles get the benefit of the doubt: there, only long
+blocks without sentences or stop words (lists of keywords) are decided against, and
+links that recur word for word, like those below each comment of a thread.
 Menus, asides and the like are left out by their tags and roles. So are forms
 and what class names call adverts, comments and the like, unless hardly any
 text lies outside of them.
@@ -12,6 +14,7 @@ text lies outside of them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
@@ -44,7 +47,7 @@ DROPPED_TAGS = frozenset("""aside audio button canvas dialog footer head iframe
 style svg template textarea title video""".split())
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 DROPPED_CLASSES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|overlay|
-    sidebar|side-bar|widget|comments?|disqus|respond|replies|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|masthead|site-header|
+    sidebar|side-bar|widget|comment(?!ary)\w*|disqus|respond|replies|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|masthead|site-header|
     page-header|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|toolbar|skip-link)(?:$|[\s_-])""", re.I | re.X)
 FORMS = frozenset(("form", "fieldset"))
 REGIONS = frozenset(("article", "main"))
@@ -54,9 +57,10 @@ LAYOUT = re.compile(r"(?<!\S)(?:has|with|without|no)[_-]\S+", re.I)
 TEXT_CLASSES = re.compile(r"(?<!\S)(?:(?:article|entry|post|story|page|main)(?:[_-](?:body|content|text))?|content|body|text)(?!\S)", re.I)
 
 SHORT, LONG = 70, 200
-FEW_STOPS = 0.15
+FEW_STOPS, NO_STOPS = 0.15, 0.03
 MANY_LINKS, ARTICLE_LINKS = 0.2, 0.5
 WORD = re.compile(r"[^\W\d_]+")
+SENTENCE_END = re.compile(r"[.!?…。！？](?!\S)")
 # Scripts that say as much in a third of the characters.
 DENSE = re.compile("[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff]+")
 
@@ -72,20 +76,20 @@ class Open:
 
 
 class Blocks(HTMLParser):
-    """Collects ``(text, link characters, in an article)`` for each block of a page, and which stretches of blocks are dropped or doubtful."""
+    """Collects ``(text, link characters, in an article, preformatted)`` for each block of a page, and which stretches of blocks are dropped or doubtful."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, bool]] = []
+        self.found: list[tuple[str, int, bool, bool]] = []
         self.parts: list[str] = []
-        self.linked = self.link = self.region = self.breaks = 0
+        self.linked = self.link = self.region = self.code = self.breaks = 0
         self.open: list[Open] = []
         self.marked: list[Open] = []
         self.stretches: dict[str, list[tuple[int, int]]] = {"dropped": [], "doubtful": []}
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.found.append((text, self.linked, self.region > 0))
+            self.found.append((text, self.linked, self.region > 0, self.code > 0))
         self.parts, self.linked = [], 0
 
     def shut(self, at: int, tag: str = "") -> None:
@@ -101,6 +105,7 @@ class Blocks(HTMLParser):
             if element.tag in REGIONS:
                 self.end_block()
                 self.region -= 1
+            self.code -= element.tag == "pre"
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -137,6 +142,7 @@ class Blocks(HTMLParser):
                 element.region = len(self.found)
         if kind:
             self.end_block()
+        self.code += tag == "pre"
         if kind or tag in BLOCKS or tag in DROPPED_TAGS:
             self.open.append(Open(tag, len(self.found), kind))
             if kind:
@@ -216,6 +222,33 @@ def stop_words(text: str) -> tuple[int, int]:
     return sum(w in STOP_WORDS for w in words), len(words)
 
 
+def nearest(decided: list[tuple[int, bool]], positions: list[int]) -> Iterator[tuple[int, bool | None]]:
+    """Each position with the label of the decided one nearest to it; a tie goes to main text, and without any it is None."""
+    at = 0
+    for n in positions:
+        while at < len(decided) and decided[at][0] < n:
+            at += 1
+        near = [(abs(n - m), not main) for m, main in decided[max(0, at - 1):at + 1]]
+        yield n, not min(near)[1] if near else None
+
+
+def article_text(page: Blocks, left: list[int], heavy: list[int], sizes: list[int]) -> list[int]:
+    """Which of the blocks ``left`` in articles are main text; ``heavy`` are the articles' blocks of links."""
+    stops = {i: stop_words(page.found[i][0]) for i in left if sizes[i] >= SHORT}
+    known = sum(s for s, _ in stops.values()) >= FEW_STOPS * sum(n for _, n in stops.values())
+    times = Counter(page.found[i][0] for i in heavy)
+    decided = {i: False for i in heavy if times[page.found[i][0]] > 1}
+    for i, (s, n) in stops.items():
+        if sizes[i] >= LONG and known and s < NO_STOPS * n and not page.found[i][3] and not SENTENCE_END.search(page.found[i][0]):
+            decided[i] = False
+        elif sizes[i] >= LONG or known and s >= FEW_STOPS * n:
+            decided[i] = True
+    # Keywords are left out themselves but say nothing about the blocks beside them.
+    labels = sorted((i, main) for i, main in decided.items() if main or i not in stops)
+    kept = [i for i, main in nearest(labels, [i for i in left if i not in decided]) if main is not False]
+    return kept + [i for i in left if decided.get(i)]
+
+
 def main_text(html: str | None) -> str:
     """The blocks of main text in page order, one a line; empty for null or when there are none."""
     if not html:
@@ -226,30 +259,23 @@ def main_text(html: str | None) -> str:
     page.end_block()
     page.shut(0)
     dropped = covered(page.stretches["dropped"], len(page.found))
-    heavy = [linked > (ARTICLE_LINKS if article else MANY_LINKS) * len(text) for text, linked, article in page.found]
-    sizes = [0 if d or h else length(text) for d, h, (text, _, _) in zip(dropped, heavy, page.found)]
+    heavy = [linked > (ARTICLE_LINKS if article else MANY_LINKS) * len(text) for text, linked, article, _ in page.found]
+    sizes = [0 if d or h else length(block[0]) for d, h, block in zip(dropped, heavy, page.found)]
     doubtful = covered(believed(page.stretches["doubtful"], sizes), len(page.found))
     left = [i for i, size in enumerate(sizes) if size and not doubtful[i]]
-    # All of an article counts but its blocks of links.
-    kept = [i for i in left if page.found[i][2]]
+    links = [i for i, h in enumerate(heavy) if h and page.found[i][2] and not dropped[i] and not doubtful[i]]
+    kept = article_text(page, [i for i in left if page.found[i][2]], links, sizes)
     around = [i for i in left if not page.found[i][2]]
-    stops = {i: stop_words(page.found[i][0]) for i in around if sizes[i] >= SHORT}
+    stops = {n: stop_words(page.found[i][0]) for n, i in enumerate(around) if sizes[i] >= SHORT}
     # Stop words tell nothing about a page in a language without known ones.
     strange = not kept and sum(s for s, _ in stops.values()) < FEW_STOPS * sum(n for _, n in stops.values())
-    decided = [(n, strange or stops[i][0] >= FEW_STOPS * max(1, stops[i][1])) for n, i in enumerate(around) if i in stops]
-    at = 0
-    for n, i in enumerate(around):
-        while at < len(decided) and decided[at][0] < n:
-            at += 1
-        if i in stops:
-            label = decided[at][1]
-        else:
-            text, linked, _ = page.found[i]
-            # The nearer neighbour decides; a tie goes to main text.
-            near = [(abs(n - m), not main) for m, main in decided[max(0, at - 1):at + 1]]
-            label = not linked and "©" not in text and (not min(near)[1] if near else not kept and sum(sizes[j] for j in around) >= LONG)
-        if label:
-            kept.append(i)
+    decided = [(n, strange or s >= FEW_STOPS * max(1, words)) for n, (s, words) in stops.items()]
+    kept += [around[n] for n, main in decided if main]
+    alone = not kept and sum(sizes[i] for i in around) >= LONG
+    for n, main in nearest(decided, [n for n in range(len(around)) if n not in stops]):
+        text, linked, *_ = page.found[around[n]]
+        if not linked and "©" not in text and (alone if main is None else main):
+            kept.append(around[n])
     return "\n".join(page.found[i][0] for i in sorted(kept))
 
 

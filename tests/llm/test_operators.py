@@ -151,6 +151,20 @@ def test_main_text_keeps_short_paragraphs_and_other_languages():
     assert html.main_text(f"<article>{links}{''.join(f'<p>{p}' for p in finnish)}</article>") == "\n".join(finnish)
 
 
+def test_blocks_of_an_article_are_decided_by_words_links_and_neighbours(monkeypatch):
+    body = "This is the text of the article and it has a lot to say about what was in the news for most of the day. " * 3
+    keywords = " ".join(f"keyword{c}" for c in "abcdefghijklmnopqrstuvwxyz")
+    thread = "".join(f"<div><p>{name}</p><p>{said}</p><p><a href=r>Reply</a></p></div>" for name, said in (("Ann", "Nice!"), ("Bob", "Not so sure"), ("Cy", "Agreed")))
+    code = "<pre>" + "value = compute(value) ; " * 12 + "</pre>"
+    page = f"<article><h1>Head</h1><p>{body}</p>{code}<p>{body}</p><p>By Dee</p><p>{keywords}</p>{{}}</article>"
+    text = "\n".join(["Head", body.strip(), ("value = compute(value) ; " * 12).strip(), body.strip(), "By Dee"])
+    assert html.main_text(page.format("")) == text
+    assert html.main_text(page.format(thread)) == text
+    assert html.main_text(page.format(f"<ol class='commentlist'><li>{body}</li></ol>")) == text
+    monkeypatch.setattr(html, "STOP_WORDS", frozenset())
+    assert keywords in html.main_text(page.format(""))
+
+
 def test_main_text_looks_into_containers_before_it_drops_them():
     body = "This is the text of the article and it has a lot to say about what was in the news for most of the day. " * 3
     text, comments = f"<p>{body}</p>", f"<section id='comments'><article><p>{body} I agree.</p></article></section>"
