@@ -12,7 +12,7 @@ from tapledger.model import DAY_START_HOUR, tables
 from tapledger.operators.ledger import ledger
 from tapledger.operators.running import balance_change, running_sum
 from tapledger.plans.common import stack
-from tapledger.sources.storage import new_output, shared_dir, write_and_read
+from tapledger.sources.storage import new_output, write_and_read
 
 # How often a wanderer between places follows the visitors' moves instead of going anywhere.
 FOLLOWED = 0.85
@@ -43,18 +43,19 @@ def importance(places: DataFrame, moves: DataFrame) -> DataFrame:
     added up in doubling lengths: those of up to 2n steps are those of up to n, and the same again n steps later. The
     tables hold pairs of places, so their size depends on the venue and not on its visitors.
     """
-    shared_dir(places.sparkSession)
+    out = new_output(places.sparkSession, "place-walks")
     leaving = Window.partitionBy("from_place")
-    steps = moves.select("from_place", "to_place", (F.lit(FOLLOWED) * F.col("moves") / F.sum("moves").over(leaving)).alias("weight")).checkpoint()
+    steps = moves.select("from_place", "to_place", (F.lit(FOLLOWED) * F.col("moves") / F.sum("moves").over(leaving)).alias("weight"))
     walks = places.select("place_id", F.lit(1.0).alias("walks"))
     for n in range(DOUBLINGS):
         later = steps.join(walks, F.col("from_place") == F.col("place_id")).select(
             F.col("to_place").alias("place_id"), (F.col("weight") * F.col("walks")).alias("walks"))
-        walks = walks.unionByName(later).groupBy("place_id").agg(F.sum("walks").alias("walks")).checkpoint()
+        # Each round is stored, so that no plan holds all rounds and a lost executor costs one of them at most.
+        walks = write_and_read(walks.unionByName(later).groupBy("place_id").agg(F.sum("walks").alias("walks")), f"{out}/walks-{n}")
         if n < DOUBLINGS - 1:
             onward = steps.select(F.col("from_place").alias("to_place"), F.col("to_place").alias("end"), F.col("weight").alias("then"))
-            steps = steps.join(onward, "to_place").groupBy("from_place", F.col("end").alias("to_place")).agg(
-                F.sum(F.col("weight") * F.col("then")).alias("weight")).checkpoint()
+            steps = write_and_read(steps.join(onward, "to_place").groupBy("from_place", F.col("end").alias("to_place")).agg(
+                F.sum(F.col("weight") * F.col("then")).alias("weight")), f"{out}/steps-{n}")
     return walks.select("place_id", (F.col("walks") / F.sum("walks").over(Window.partitionBy())).alias("importance"))
 
 
@@ -66,7 +67,7 @@ def place_flows(spark: SparkSession, source, period=None, out: str | None = None
     orders = ledger(tables(spark, source), "chip_id", "place_id", "txn_type", "created_at", period=period,
                     where=(F.col("txn_type") == "order") & F.col("place_id").isNotNull())
     moves = write_and_read(moves_between(orders), out or new_output(spark, "place-moves"))
-    places = orders.select("place_id").distinct().checkpoint()
+    places = orders.select("place_id").distinct()
     gone = moves.groupBy(F.col("from_place").alias("place_id")).agg(
         F.sum("moves").alias("moves_out"), F.max_by("to_place", F.struct("moves", -F.col("to_place"))).alias("next_place_id"))
     come = moves.groupBy(F.col("to_place").alias("place_id")).agg(F.sum("moves").alias("moves_in"))
