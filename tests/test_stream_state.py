@@ -11,7 +11,8 @@ from tapledger.streaming import ledger_stream
 
 @pytest.mark.parametrize("job, counts", [
     (ledger_stream.stream_hourly_processing, "true"),
-    (ledger_stream.stream_chip_balances, "chip_id is not null")])
+    (ledger_stream.stream_chip_balances, "chip_id is not null"),
+    (ledger_stream.stream_place_sales, "txn_type = 'order'")])
 def test_state_is_small(spark, tmp_path, job, counts):
     arrivals, table, checkpoint = (str(tmp_path / n) for n in ("arrivals", "table", "checkpoint"))
     made = {"txn_id": "id % 40", "txn_type": "if(id % 4 = 0, 'topup', 'order')", "chip_id": "if(id % 5 = 0, null, id % 8)",
