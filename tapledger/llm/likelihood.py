@@ -34,10 +34,8 @@ END = IDS - 1
 COMMON = 1_000_000
 # Taken off the count of each word, for words not seen so far.
 DISCOUNT = 0.75
-# Each pass trains on another one in ``STRIDE`` stretches of ``STRETCH`` bytes of every text, in steps of ``STEP`` blocks.
+# The rate of each pass. Every text is trained on whole, in one of the passes, in steps of ``STEP`` blocks.
 RATES = (0.01, 0.003)
-STRIDE = 8
-STRETCH = 512
 STEP = 128
 # Text bytes that a task works on at a time; the more, the fewer words are split again.
 SLAB = 8 << 20
@@ -127,14 +125,6 @@ def _read(batch: pa.RecordBatch) -> Iterator[Words]:
     yield _words(pa.array([text[at:]]), np.ones(1, bool))
 
 
-def _stretches(text: bytes, number: int) -> Iterator[tuple[bytes, bool, bool]]:
-    """One in ``STRIDE`` stretches of a text, cut at spaces, whether the text ends there, and whether it begins there."""
-    for at in range(number * STRETCH, len(text), STRIDE * STRETCH):
-        begin, stop = text.find(b" ", at) if at else 0, text.find(b" ", at + STRETCH)
-        if begin >= 0 and (stop < 0 or begin < stop):
-            yield text[begin:stop if stop >= 0 else len(text)], stop < 0, at == 0
-
-
 def _counts(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``kind, key, n, learned, first``: how often each word, pair of neighbouring first subwords and pair within words occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,25 +186,21 @@ def _train(docs: DataFrame, model: Model, number: int) -> attention.Weights:
         known = shared.value
         subwords, learner, seen = Subwords(known.ranks), attention.Adam(known.weights, RATES[number]), 0
         for batch in slabs(batches, "text", SLAB):
-            parts = [part for text in batch["text"].cast(pa.binary()).to_pylist() for part in _stretches(text or b"", number)]
-            if not parts:
-                continue
-            texts, last_parts, begins = zip(*parts)
-            words = _words(pa.array(texts), np.array(last_parts))
-            first, last, fresh, at, ids, _ = _positions(words, known, subwords)
-            # The first word of a stretch only leads to the next, unless the text begins with it.
-            inner = (words.before() > 0) | np.repeat(begins, np.diff(words.ends))
-            at, ids = at[inner], ids[inner]
-            for a in range(0, len(fresh), STEP):
-                lo, hi = np.searchsorted(at, [a * BLOCK, (a + STEP) * BLOCK])
-                if hi > lo:
-                    learner.step(attention.gradient(learner.weights, first[a:a + STEP], last[a:a + STEP], fresh[a:a + STEP], at[lo:hi] - a * BLOCK, ids[lo:hi]))
-            seen += len(ids)
+            for words in _read(batch):
+                if not len(words.items):
+                    continue
+                first, last, fresh, at, ids, _ = _positions(words, known, subwords)
+                for a in range(0, len(fresh), STEP):
+                    b, before = a + STEP, max(0, a - 1)  # the block before is read again, for its successor to look at
+                    lo, hi = np.searchsorted(at, [a * BLOCK, b * BLOCK])
+                    learner.step(attention.gradient(learner.weights, first[before:b], last[before:b], fresh[before:b], at[lo:hi] - before * BLOCK, ids[lo:hi]))
+                seen += len(ids)
         if seen:
             flat = np.concatenate([learner.weights[name].ravel() for name in SHAPES]).astype(np.float64)
             yield pa.record_batch([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * seen), pa.array(np.full(len(flat), seen, np.int64))], ["at", "total", "n"])
         release()
-    found = docs.where("learn").mapInArrow(train, "at int, total double, n long").groupBy("at").agg((F.sum("total") / F.sum("n")).alias("mean"))
+    texts = docs.where("learn").where(F.pmod(F.xxhash64("text"), F.lit(len(RATES))) == number)
+    found = texts.mapInArrow(train, "at int, total double, n long").groupBy("at").agg((F.sum("total") / F.sum("n")).alias("mean"))
     found = found.toArrow()
     if not found.num_rows:
         return model.weights

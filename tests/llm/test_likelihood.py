@@ -73,3 +73,15 @@ def test_scores_count_every_word(spark, monkeypatch):
     model, learned = likelihood.learn(docs.limit(0), F.col("learn"), ranks)
     assert likelihood.score(docs.limit(0), model, learned, "id").count() == 0
     assert all(math.isfinite(r.score) for r in likelihood.score(docs, model, learned, "id").collect())
+
+
+def test_every_part_of_a_text_is_trained_on(spark):
+    ranks = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb").read()
+    around = "river moss stone lamp " * 100
+    texts = [(around + f"{a} {b} " * 20 + around, True) for a in ("fish", "pear", "gate") for b in ("horn", "tree", "cloud")]
+    docs = spark.createDataFrame(texts, "text string, learn boolean")
+    model, _ = likelihood.learn(docs, F.col("learn"), ranks)
+    first_pass = docs.where(F.pmod(F.xxhash64("text"), F.lit(len(likelihood.RATES))) == 0).collect()
+    assert 1 < len(first_pass) < len(texts)
+    one, other = (likelihood._train(spark.createDataFrame([row]), model, 0) for row in first_pass[:2])
+    assert not np.array_equal(one["first"], other["first"])  # the texts differ in their middle only
