@@ -81,8 +81,9 @@ def customer_segments(spark: SparkSession, source, k: int = 5) -> DataFrame:
             return traits.withColumn("segment", F.lit(None).cast("int"))
         wide = VectorAssembler(inputCols=list(TRAITS), outputCol="traits").transform(traits)
         scaled = StandardScaler(withMean=True, inputCol="traits", outputCol="scaled").fit(wide).transform(wide)
-        # Each of the many k-means steps reports to the driver from every partition, so there is one per core at most.
-        scaled = scaled.coalesce(spark.sparkContext.defaultParallelism).persist()
+        # Each of the many k-means steps reports to the driver from every partition, so there are two per core at most.
+        most = 2 * spark.sparkContext.defaultParallelism
+        scaled = (scaled.coalesce(most) if scaled.rdd.getNumPartitions() > most else scaled).persist()
         fits = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-5, featuresCol="scaled", predictionCol="found").fit(scaled) for seed in range(STARTS)]
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         found = written(best.transform(scaled).select("chip_id", *TRAITS, "found"))
