@@ -78,3 +78,21 @@ def test_ledger_is_read_once_for_commission(spark, small, query):
 
 def test_vendor_ranking_expands_no_rows(spark, small):
     assert "Expand" not in _plan(throughput.best_vendors(spark, small))
+
+
+def _aggregates_before_shuffle(spark, folder, query) -> list[str]:
+    """Aggregates between the scan of a ledger table and the first shuffle; they would hold the keys of all rows that a task reads."""
+    lines = _plan(query(spark, folder)).splitlines()
+    found = []
+    for at, line in enumerate(lines):
+        if "transactions.parquet" in line or "transaction_items.parquet" in line:
+            above = at
+            while "Exchange" not in lines[above]:
+                above -= 1
+            assert "hashpartitioning(txn_id" in lines[above] and "REPARTITION_BY_NUM" in lines[above]
+            found += [x for x in lines[above:at] if "Aggregate" in x]
+    return found
+
+
+def test_product_ranking_deals_lines_before_it_counts(spark, small):
+    assert not _aggregates_before_shuffle(spark, small, throughput.best_products)
