@@ -96,3 +96,8 @@ def _aggregates_before_shuffle(spark, folder, query) -> list[str]:
 
 def test_product_ranking_deals_lines_before_it_counts(spark, small):
     assert not _aggregates_before_shuffle(spark, small, throughput.best_products)
+
+
+@pytest.mark.parametrize("query", [baskets.product_pairs, baskets.product_pairs_no_returnables])
+def test_baskets_deal_lines_before_they_count(spark, small, query):
+    assert not _aggregates_before_shuffle(spark, small, query)
