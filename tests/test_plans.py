@@ -101,3 +101,7 @@ def test_product_ranking_deals_lines_before_it_counts(spark, small):
 @pytest.mark.parametrize("query", [baskets.product_pairs, baskets.product_pairs_no_returnables])
 def test_baskets_deal_lines_before_they_count(spark, small, query):
     assert not _aggregates_before_shuffle(spark, small, query)
+
+
+def test_enriching_deals_transactions_before_it_removes_copies(spark, small):
+    assert not _aggregates_before_shuffle(spark, small, enrich.enrich_transactions)
