@@ -101,10 +101,19 @@ def _attend(w: Weights, first: np.ndarray, last: np.ndarray, starts: np.ndarray)
     return x, q, k, v, share, both, np.tanh(both @ w["mix"] + w["mix_bias"])
 
 
-def _by_class(cls: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    order = np.argsort(cls.astype(np.uint8), kind="stable")
+def _by_class(cls: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that brings the members of each class together, and where each class then stands."""
     ends = np.concatenate([[0], np.cumsum(np.bincount(cls, minlength=CLASSES))])
-    return [(c, order[ends[c]:ends[c + 1]]) for c in range(CLASSES) if ends[c + 1] > ends[c]]
+    return np.argsort(cls.astype(np.uint8), kind="stable"), [(c, slice(ends[c], ends[c + 1])) for c in range(CLASSES) if ends[c + 1] > ends[c]]
+
+
+def _member_logits(w: Weights, hidden: np.ndarray, after: np.ndarray, classes: list[tuple[int, slice]]) -> np.ndarray:
+    """For each row, ordered by class, the logits of the members of its class. ``after`` is its class and that of the subword seen."""
+    logits = np.empty((len(hidden), MEMBERS), hidden.dtype)
+    for c, rows in classes:
+        np.matmul(hidden[rows], w["member"][c], out=logits[rows])
+    logits += w["member_after"].reshape(-1, MEMBERS)[after]
+    return logits
 
 
 def shares(w: Weights, first: np.ndarray, last: np.ndarray, starts: np.ndarray, at: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -115,8 +124,9 @@ def shares(w: Weights, first: np.ndarray, last: np.ndarray, starts: np.ndarray,
     hidden, seen = _attend(w, first, last, starts)[-1][at], first.ravel()[at]
     cls, member = np.divmod(ids, MEMBERS)
     found = _share_of(hidden @ w["class"] + w["class_after"][seen], cls)
-    for c, rows in _by_class(cls):
-        found[rows] *= _share_of(hidden[rows] @ w["member"][c] + w["member_after"][c][seen[rows] // MEMBERS], member[rows])
+    order, classes = _by_class(cls)
+    after = (cls * CLASSES + seen // MEMBERS)[order]
+    found[order] *= _share_of(_member_logits(w, hidden[order], after, classes), member[order])
     return found
 
 
@@ -136,12 +146,15 @@ def gradient(w: Weights, first: np.ndarray, last: np.ndarray, starts: np.ndarray
     g["class"] = hidden.T @ up
     _add_rows(g["class_after"], seen, up)
     slope = up @ w["class"].T
-    for c, rows in _by_class(cls):
-        before = seen[rows] // MEMBERS
-        up = missed(_softmax(hidden[rows] @ w["member"][c] + w["member_after"][c][before]), member[rows])
-        g["member"][c] = hidden[rows].T @ up
-        _add_rows(g["member_after"][c], before, up)
-        slope[rows] += up @ w["member"][c].T
+    order, classes = _by_class(cls)
+    ordered, after = hidden[order], (cls * CLASSES + seen // MEMBERS)[order]
+    up = missed(_softmax(_member_logits(w, ordered, after, classes)), member[order])
+    _add_rows(g["member_after"].reshape(-1, MEMBERS), after, up)
+    back = np.empty_like(ordered)
+    for c, rows in classes:
+        np.matmul(ordered[rows].T, up[rows], out=g["member"][c])
+        np.matmul(up[rows], w["member"][c].T, out=back[rows])
+    slope[order] += back
 
     down = np.zeros_like(everywhere)
     down[at] = slope
