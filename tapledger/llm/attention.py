@@ -57,6 +57,12 @@ def initial(pairs: np.ndarray) -> tuple[np.ndarray, Weights]:
     return place, weights
 
 
+def unpacked(flat: np.ndarray) -> Weights:
+    """Views of the single weights, which stand end to end in ``flat``."""
+    ends = np.cumsum([0, *(int(np.prod(shape)) for shape in SHAPES.values())])
+    return {name: flat[a:b].reshape(shape) for (name, shape), a, b in zip(SHAPES.items(), ends[:-1], ends[1:])}
+
+
 def blocks(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of the texts stands in their blocks, and which blocks begin a text.
 
@@ -70,49 +76,70 @@ def blocks(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(begin * BLOCK - ends[:-1], sizes) + np.arange(ends[-1]), starts
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    """``x``, changed in place to shares along the last axis."""
-    x -= x.max(-1, keepdims=True)
+def _exp_shares(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``x``, changed in place to its exponentials, and their sum along the last axis. No entry may be large."""
     np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
-    return x
+    return x, x @ np.ones(x.shape[-1], x.dtype)
 
 
 def _share_of(x: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Of each row of ``x``, changed in place, the share of the entry ``at``. No entry may be large, as none is behind a tanh."""
-    np.exp(x, out=x)
-    return x[np.arange(len(at)), at] / (x @ np.ones(x.shape[1], x.dtype))
+    x, total = _exp_shares(x)
+    return x[np.arange(len(at)), at] / total
+
+
+def _missed(x: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The slope in the logits ``x``, changed in place, of the mean logarithm of the shares of ``right``."""
+    x, total = _exp_shares(x)
+    x *= (np.float32(-1 / len(right)) / total)[:, None]
+    x[np.arange(len(right)), right] += np.float32(1 / len(right))
+    return x
 
 
 def _window(x: np.ndarray) -> np.ndarray:
-    """Each block of ``x`` after the block before it."""
-    return np.concatenate([np.concatenate([x[:1], x[:-1]]), x], 1)
+    """Each block of the positions ``x`` after the block before it, as a view; before the first there are zeros."""
+    padded = np.concatenate([np.zeros((BLOCK, x.shape[1]), x.dtype), x])
+    row, item = padded.strides
+    return np.lib.stride_tricks.as_strided(padded, (len(x) // BLOCK, 2 * BLOCK, x.shape[1]), (BLOCK * row, row, item), writeable=False)
 
 
 def _attend(w: Weights, first: np.ndarray, last: np.ndarray, starts: np.ndarray) -> tuple:
     """What each position makes of its window. The first block of a batch sees no block before it."""
-    x = w["first"][first] + w["last"][last]
-    q, k, v = x @ w["query"], _window(x @ w["key"]), _window(x @ w["value"])
+    x = w["first"].take(first.ravel(), 0)
+    x += w["last"].take(last.ravel(), 0)
+    asked = x @ np.concatenate([w["query"], w["key"], w["value"]], 1)
+    window = _window(asked[:, WIDTH:])
+    q, k, v = asked.reshape(-1, BLOCK, 3 * WIDTH)[..., :WIDTH], window[..., :WIDTH], window[..., WIDTH:]
     share = q @ k.transpose(0, 2, 1)
     share += np.where(_LATER, _HIDDEN, w["distance"][_APART])
     share[starts, :, :BLOCK] = _HIDDEN
     share[0, :, :BLOCK] = _HIDDEN
-    both = np.concatenate([x, _softmax(share) @ v], 2).reshape(-1, 2 * WIDTH)
+    flat = share.reshape(-1, 2 * BLOCK)
+    flat -= flat.T.copy().max(0)[:, None]  # much faster than along short rows
+    flat /= _exp_shares(flat)[1][:, None]
+    both = np.concatenate([x, (share @ v).reshape(-1, WIDTH)], 1)
     return x, q, k, v, share, both, np.tanh(both @ w["mix"] + w["mix_bias"])
 
 
 def _by_class(cls: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     """An order that brings the members of each class together, and where each class then stands."""
-    ends = np.concatenate([[0], np.cumsum(np.bincount(cls, minlength=CLASSES))])
+    ends = np.concatenate([[0], np.cumsum(np.bincount(cls, minlength=CLASSES))]).tolist()
     return np.argsort(cls.astype(np.uint8), kind="stable"), [(c, slice(ends[c], ends[c + 1])) for c in range(CLASSES) if ends[c + 1] > ends[c]]
 
 
-def _member_logits(w: Weights, hidden: np.ndarray, after: np.ndarray, classes: list[tuple[int, slice]]) -> np.ndarray:
-    """For each row, ordered by class, the logits of the members of its class. ``after`` is its class and that of the subword seen."""
-    logits = np.empty((len(hidden), MEMBERS), hidden.dtype)
+def _member_inputs(hidden: np.ndarray, seen: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """In this order, what the members of a class are told from: the hidden values, and a one at the class of the subword seen."""
+    given = np.zeros((len(order), WIDTH + CLASSES), hidden.dtype)
+    given[:, :WIDTH] = hidden.take(order, 0)
+    given[np.arange(len(order)), WIDTH + (seen // MEMBERS)[order]] = 1
+    return given
+
+
+def _member_logits(members: np.ndarray, given: np.ndarray, classes: list[tuple[int, slice]]) -> np.ndarray:
+    """For each row, ordered by class, the logits of the members of its class."""
+    logits = np.empty((len(given), MEMBERS), given.dtype)
     for c, rows in classes:
-        np.matmul(hidden[rows], w["member"][c], out=logits[rows])
-    logits += w["member_after"].reshape(-1, MEMBERS)[after]
+        np.matmul(given[rows], members[c], out=logits[rows])
     return logits
 
 
@@ -121,56 +148,53 @@ def shares(w: Weights, first: np.ndarray, last: np.ndarray, starts: np.ndarray,
 
     ``first`` and ``last`` are the subwords seen at each position of the blocks, those of the word before.
     """
-    hidden, seen = _attend(w, first, last, starts)[-1][at], first.ravel()[at]
+    hidden, seen = _attend(w, first, last, starts)[-1].take(at, 0), first.ravel()[at]
     cls, member = np.divmod(ids, MEMBERS)
-    found = _share_of(hidden @ w["class"] + w["class_after"][seen], cls)
+    found = _share_of(hidden @ w["class"] + w["class_after"].take(seen, 0), cls)
     order, classes = _by_class(cls)
-    after = (cls * CLASSES + seen // MEMBERS)[order]
-    found[order] *= _share_of(_member_logits(w, hidden[order], after, classes), member[order])
+    members = np.concatenate([w["member"], w["member_after"]], 1)
+    found[order] *= _share_of(_member_logits(members, _member_inputs(hidden, seen, order), classes), member[order])
     return found
 
 
 def gradient(w: Weights, first: np.ndarray, last: np.ndarray, starts: np.ndarray, at: np.ndarray, ids: np.ndarray) -> Weights:
     """The slope of the mean logarithm of ``shares`` in each weight."""
     x, q, k, v, share, both, everywhere = _attend(w, first, last, starts)
-    hidden, seen = everywhere[at], first.ravel()[at]
+    hidden, seen = everywhere.take(at, 0), first.ravel()[at]
     cls, member = np.divmod(ids, MEMBERS)
-    g = {name: np.zeros(SHAPES[name], np.float32) for name in ("class_after", "member", "member_after", "first", "last")}
-
-    def missed(share_: np.ndarray, right: np.ndarray) -> np.ndarray:
-        share_ *= np.float32(-1 / len(ids))
-        share_[np.arange(len(right)), right] += np.float32(1 / len(ids))
-        return share_
+    g = {}
 
-    up = missed(_softmax(hidden @ w["class"] + w["class_after"][seen]), cls)
+    up = _missed(hidden @ w["class"] + w["class_after"].take(seen, 0), cls)
     g["class"] = hidden.T @ up
-    _add_rows(g["class_after"], seen, up)
-    slope = up @ w["class"].T
+    up_class, slope = np.zeros((len(x), CLASSES), up.dtype), up @ w["class"].T
+    up_class[at] = up
     order, classes = _by_class(cls)
-    ordered, after = hidden[order], (cls * CLASSES + seen // MEMBERS)[order]
-    up = missed(_softmax(_member_logits(w, ordered, after, classes)), member[order])
-    _add_rows(g["member_after"].reshape(-1, MEMBERS), after, up)
-    back = np.empty_like(ordered)
+    members, given = np.concatenate([w["member"], w["member_after"]], 1), _member_inputs(hidden, seen, order)
+    up = _missed(_member_logits(members, given, classes), member[order])
+    told, back, turned = np.zeros_like(members), np.empty((len(order), WIDTH), hidden.dtype), w["member"].transpose(0, 2, 1).copy()
     for c, rows in classes:
-        np.matmul(ordered[rows].T, up[rows], out=g["member"][c])
-        np.matmul(up[rows], w["member"][c].T, out=back[rows])
+        np.matmul(given[rows].T, up[rows], out=told[c])
+        np.matmul(up[rows], turned[c], out=back[rows])
+    g["member"], g["member_after"] = told[:, :WIDTH], told[:, WIDTH:]
     slope[order] += back
 
     down = np.zeros_like(everywhere)
     down[at] = slope
     down *= 1 - everywhere ** 2
-    g["mix"], g["mix_bias"] = both.T @ down, down.sum(0)
-    down = (down @ w["mix"].T).reshape(-1, BLOCK, 2 * WIDTH)
-    d_share = down[..., WIDTH:] @ v.transpose(0, 2, 1)
-    d_score = share * (d_share - (share * d_share).sum(-1, keepdims=True))
-    g["distance"] = np.bincount(_APART.ravel(), np.where(_LATER, 0, d_score.sum(0)).ravel(), 2 * BLOCK).astype(np.float32)
-    d_x = down[..., :WIDTH].copy()
-    flat = x.reshape(-1, WIDTH)
-    for name, d in (("query", d_score @ k), ("key", _back(d_score.transpose(0, 2, 1) @ q)), ("value", _back(share.transpose(0, 2, 1) @ down[..., WIDTH:]))):
-        g[name] = flat.T @ d.reshape(-1, WIDTH)
+    g["mix"], g["mix_bias"] = both.T @ down, np.ones(len(down), down.dtype) @ down
+    d_x, d_out = down @ w["mix"][:WIDTH].T, down @ w["mix"][WIDTH:].T
+    out = d_out.reshape(-1, BLOCK, WIDTH)
+    d_score = out @ v.transpose(0, 2, 1)
+    d_score -= ((d_out * both[:, WIDTH:]) @ np.ones(WIDTH, down.dtype)).reshape(-1, BLOCK, 1)
+    d_score *= share
+    by_place = np.ones(len(d_score), down.dtype) @ d_score.reshape(len(d_score), -1)
+    g["distance"] = np.bincount(_APART.ravel(), np.where(_LATER.ravel(), 0, by_place), 2 * BLOCK).astype(np.float32)
+    for name, d in (("query", d_score @ k), ("key", _back(d_score.transpose(0, 2, 1) @ q)), ("value", _back(share.transpose(0, 2, 1) @ out))):
+        d = d.reshape(-1, WIDTH)
+        g[name] = x.T @ d
         d_x += d @ w[name].T
-    for name, seen_ids in (("first", first), ("last", last)):
-        _add_rows(g[name], seen_ids.ravel(), d_x.reshape(-1, WIDTH))
+    by_first = _sum_rows(first.ravel(), np.concatenate([d_x, up_class], 1))
+    g["first"], g["class_after"], g["last"] = by_first[:, :WIDTH], by_first[:, WIDTH:], _sum_rows(last.ravel(), d_x)
     return g
 
 
@@ -178,31 +202,40 @@ def _back(d: np.ndarray) -> np.ndarray:
     """The slopes of the blocks from those of ``_window``."""
     out = d[:, BLOCK:].copy()
     out[:-1] += d[1:, :BLOCK]
-    out[0] += d[0, :BLOCK]
     return out
 
 
-def _add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Add each of ``rows`` to the row ``at`` of ``total``."""
+def _sum_rows(at: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each id, the sum of the ``rows`` whose ``at`` it is."""
+    total = np.zeros((IDS, rows.shape[1]), np.float32)
     order = np.argsort(at.astype(np.uint16), kind="stable")
     ordered = at[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    total[ordered[first]] += np.add.reduceat(rows[order], first, axis=0)
+    total[ordered[first]] = np.add.reduceat(rows.take(order, 0), first, axis=0)
+    return total
 
 
 class Adam:
     """Steps towards higher likelihood, each weight at its own pace."""
 
     def __init__(self, weights: Weights, rate: float):
-        self.weights = {name: w.copy() for name, w in weights.items()}
+        self.flat = np.concatenate([weights[name].ravel() for name in SHAPES])
+        self.weights = unpacked(self.flat)
         self.rate, self.steps = rate, 0
-        self.mean = {name: np.zeros_like(w) for name, w in weights.items()}
-        self.square = {name: np.zeros_like(w) for name, w in weights.items()}
+        self.mean, self.square, self.slope, self.spare = np.zeros((4, len(self.flat)), self.flat.dtype)
 
     def step(self, slope: Weights) -> None:
         self.steps += 1
         pace = np.float32(self.rate * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps))
-        for name, g in slope.items():
-            self.mean[name] += np.float32(0.1) * (g - self.mean[name])
-            self.square[name] += np.float32(0.01) * (g * g - self.square[name])
-            self.weights[name] += pace * self.mean[name] / (np.sqrt(self.square[name]) + np.float32(1e-7))
+        g, spare = self.slope, self.spare
+        np.concatenate([slope[name].ravel() for name in SHAPES], out=g)
+        self.mean *= np.float32(0.9)  # ten times the mean slope, and below a hundred times that of its square
+        self.mean += g
+        self.square *= np.float32(0.99)
+        g *= g
+        self.square += g
+        np.sqrt(self.square, out=spare)
+        spare += np.float32(1e-6)
+        np.divide(self.mean, spare, out=spare)
+        spare *= pace
+        self.flat += spare

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tapledger.llm import attention
 from tapledger.llm.arrow import lists, release, slabs
-from tapledger.llm.attention import BLOCK, IDS, SHAPES
+from tapledger.llm.attention import BLOCK, IDS
 from tapledger.llm.frames import cut
 
 END = IDS - 1
@@ -67,7 +67,7 @@ class Subwords:
 
     def split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and where each word's begin (one more at the end). The first word is the end of a text."""
-        text = b"".join(b" " + w for w in words[1:]).decode("utf-8", "replace")
+        text = b" ".join([b"", *words[1:]]).decode("utf-8", "replace")
         ids = np.concatenate([[END], self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int64)])
         begins = self.begins[ids]
         begins[0] = True
@@ -96,7 +96,7 @@ def _words(texts: pa.Array, last: np.ndarray) -> Words:
     """The words of some texts or parts of texts, each given with whether the text ends there."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), "")))
     coded = split.flatten().dictionary_encode()
-    distinct, items = coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy().astype(np.int64) + 1
+    distinct, items = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64) + 1
     row = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
     if b"" in distinct:  # what white space at a text's edges leaves
         blank = distinct.index(b"") + 1
@@ -196,7 +196,7 @@ def _train(docs: DataFrame, model: Model, number: int) -> attention.Weights:
                     learner.step(attention.gradient(learner.weights, first[before:b], last[before:b], fresh[before:b], at[lo:hi] - before * BLOCK, ids[lo:hi]))
                 seen += len(ids)
         if seen:
-            flat = np.concatenate([learner.weights[name].ravel() for name in SHAPES]).astype(np.float64)
+            flat = learner.flat.astype(np.float64)
             yield pa.record_batch([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * seen), pa.array(np.full(len(flat), seen, np.int64))], ["at", "total", "n"])
         release()
     texts = docs.where("learn").where(F.pmod(F.xxhash64("text"), F.lit(len(RATES))) == number)
@@ -206,8 +206,7 @@ def _train(docs: DataFrame, model: Model, number: int) -> attention.Weights:
         return model.weights
     flat = np.zeros(found.num_rows, np.float32)
     flat[found["at"].to_numpy()] = found["mean"].to_numpy()
-    ends = np.cumsum([0, *(int(np.prod(shape)) for shape in SHAPES.values())])
-    return {name: flat[a:b].reshape(shape) for (name, shape), a, b in zip(SHAPES.items(), ends[:-1], ends[1:])}
+    return attention.unpacked(flat)
 
 
 def learn(docs: DataFrame, learned: Column, ranks: bytes) -> tuple[Model, DataFrame]:
@@ -238,8 +237,8 @@ def _word_logs(words: Words, model: Model, subwords: Subwords) -> tuple[np.ndarr
     """For each word two natural logarithms: of what each of its discounted counts adds to its probability, and of the rest."""
     first, last, fresh, at, ids, rest = _positions(words, model, subwords)
     found = np.empty(len(ids), np.float64)
-    for a in range(0, len(fresh), 4 * STEP):
-        b, seen = a + 4 * STEP, max(0, a - 1)  # the block before is read again, for its successor to look at
+    for a in range(0, len(fresh), STEP):
+        b, seen = a + STEP, max(0, a - 1)  # the block before is read again, for its successor to look at
         lo, hi = np.searchsorted(at, [a * BLOCK, b * BLOCK])
         found[lo:hi] = np.log(attention.shares(model.weights, first[seen:b], last[seen:b], fresh[seen:b], at[lo:hi] - seen * BLOCK, ids[lo:hi]) + 1e-30)
     by_place = np.empty_like(model.beginnings)

@@ -29,6 +29,18 @@ def test_slopes_equal_differences():
         assert math.isclose(slopes[name][place], (found[0] - found[1]) / 2e-5, rel_tol=1e-3), name
 
 
+def test_steps_follow_running_means():
+    rng = np.random.default_rng(3)
+    _, weights = attention.initial(np.ones((attention.IDS, attention.IDS)))
+    learner, want, mean, square = attention.Adam(weights, 0.01), attention.Adam(weights, 0.01).flat.astype(float), 0, 0
+    for n in range(1, 6):
+        slope = rng.normal(size=len(want)) * 10.0 ** rng.integers(-6, 2, len(want))
+        learner.step(attention.unpacked(slope.astype(np.float32)))
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
+        want += 0.01 * np.sqrt(1 - 0.99 ** n) / (1 - 0.9 ** n) * mean / (np.sqrt(square) + 1e-7)
+    assert np.allclose(learner.flat, want, atol=1e-5) and all(np.shares_memory(w, learner.flat) for w in learner.weights.values())
+
+
 def test_shares_add_up_and_see_no_later_word():
     rng = np.random.default_rng(2)
     _, weights = attention.initial(np.ones((attention.IDS, attention.IDS)))
