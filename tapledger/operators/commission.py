@@ -57,8 +57,8 @@ def item_commission(t: Tables) -> DataFrame:
     Lines whose transaction is missing are kept; they can only use their
     own ``deal_id``.
     """
-    lines = distinct_lines(t.transaction_items)
-    times = distinct_transactions(t.transactions, "created_at")
+    lines = distinct_lines(t.transaction_items, shares=t.shares)
+    times = distinct_transactions(t.transactions, "created_at", shares=t.shares)
     return with_commission(lines.join(times, "txn_id", "left"), t.deals).select(
         "txn_id", "line_no", "vendor_id", "deal_id", "commission_bp", "amount", "commission")
 

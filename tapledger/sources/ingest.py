@@ -40,7 +40,7 @@ def load_tables(spark: SparkSession, source, out: str | None = None) -> DataFram
         if name == "transactions":
             df, parts = df.withColumn("event_day", event_day("created_at")), ["event_day"]
         elif name == "transaction_items":
-            days = distinct_transactions(t.transactions, "created_at").select(
+            days = distinct_transactions(t.transactions, "created_at", shares=t.shares).select(
                 "txn_id", event_day("created_at").alias("event_day"))
             df, parts = df.join(days, "txn_id", "left").select(*LINE_COLUMNS, "event_day"), ["event_day"]
         else:
@@ -61,7 +61,7 @@ def validate_ledger(t: Tables, lines: DataFrame) -> DataFrame:
     a missing ``chip`` unless paid by card or cash; ``time`` when processed
     before created.
     """
-    tx = distinct_transactions(t.transactions, keyed=True)
+    tx = distinct_transactions(t.transactions, keyed=True, shares=t.shares)
     per_txn = lines.groupBy("txn_id").agg(F.count("*").alias("line_count"), F.sum("amount").alias("line_amount"))
     checked = tx.join(per_txn, "txn_id", "left").withColumns({
         "line_count": F.coalesce("line_count", F.lit(0)).cast("long"),
@@ -94,7 +94,7 @@ def clean_ledger(spark: SparkSession, source, out: str | None = None) -> DataFra
     """
     t = tables(spark, source)
     out = out or new_output(spark, "clean")
-    lines = distinct_lines(t.transaction_items)
+    lines = distinct_lines(t.transaction_items, shares=t.shares)
     checked = _store_checked(validate_ledger(t, lines), f"{out}/transactions")
     placed = lines.join(checked.select("txn_id", "reason", "event_day"), "txn_id", "left")
     orphan = F.when(F.col("event_day").isNull(), "orphan")

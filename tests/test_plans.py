@@ -2,6 +2,7 @@
 
 import pytest
 
+from tapledger import model
 from tapledger.operators import profiles
 from tapledger.plans import baskets, beverages, cashflow, customers, enrich, throughput
 
@@ -105,3 +106,12 @@ def test_baskets_deal_lines_before_they_count(spark, small, query):
 
 def test_enriching_deals_transactions_before_it_removes_copies(spark, small):
     assert not _aggregates_before_shuffle(spark, small, enrich.enrich_transactions)
+
+
+@pytest.mark.parametrize("query", [baskets.product_pairs])
+def test_a_larger_ledger_is_dealt_into_more_shares(spark, small, query, monkeypatch):
+    monkeypatch.setattr(model, "SHARE", 50)
+    shares = -(-spark.read.parquet(f"{small}/transactions.parquet").count() // 50)
+    plan = _plan(query(spark, small))
+    assert shares > 8
+    assert plan.count("hashpartitioning(txn_id#") >= plan.count(f", {shares}), REPARTITION_BY_NUM") == plan.count("REPARTITION_BY_NUM") >= 2
