@@ -108,7 +108,7 @@ def test_enriching_deals_transactions_before_it_removes_copies(spark, small):
     assert not _aggregates_before_shuffle(spark, small, enrich.enrich_transactions)
 
 
-@pytest.mark.parametrize("query", [baskets.product_pairs])
+@pytest.mark.parametrize("query", [baskets.product_pairs, enrich.enrich_transactions])
 def test_a_larger_ledger_is_dealt_into_more_shares(spark, small, query, monkeypatch):
     monkeypatch.setattr(model, "SHARE", 50)
     shares = -(-spark.read.parquet(f"{small}/transactions.parquet").count() // 50)
