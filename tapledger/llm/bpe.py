@@ -33,9 +33,9 @@ _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
 _SHORT_SPLIT = f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 _BEYOND = re.compile("[^\\x00-\u024f]")
 # Pieces that a task remembers before it starts afresh.
-MAX_PIECES = 150_000
+MAX_PIECES = 100_000
 # Text bytes encoded at a time, and new pieces merged at a time.
-SLAB, NEW_PIECES = 1 << 20, 30_000
+SLAB, NEW_PIECES = 1 << 19, 30_000
 # Ranks below this are merged as arrays.
 BULK_RANKS = 12000
 
@@ -225,6 +225,7 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
         for batch in slabs(batches, "text", SLAB):
             ids, ends = encoder.encode(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["key"], lists(pa.array(ids), ends)], names=[key, "token_ids"])
+            release()  # remembered pieces lie between those that are done with
         del encoder
         release()
 

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -36,6 +37,15 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark):
     assert {r.doc_id: bytes(r.decoded) for r in got} == {i: (t or "").encode() for i, t in rows}
 
 
+def test_encoding_frees_memory_after_each_slab(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "")], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    run, freed = bpe.encode(docs, queries.ranks()), []
+    monkeypatch.setattr(bpe, "release", lambda: freed.append(1))
+    batch = pa.RecordBatch.from_pydict({"key": [1, 2, 3], "text": ["a word " * (bpe.SLAB // 8)] * 3})
+    assert [len(freed) for _ in run(iter([batch]))] == [0, 1, 2]
+
+
 def test_flat_files_give_back_all_lengths(spark, tmp_path):
     lengths = [0, 3, 1, 0, 7, 20, 0]
     df = spark.createDataFrame([([5] * n,) for n in lengths], "token_ids array<int>").coalesce(1)
