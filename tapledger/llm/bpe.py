@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding of text columns.
 
 Each task keeps a vocabulary of the pieces it has met. New pieces of a slab
-of texts are encoded together: an inverted index leads from a token pair
-(known by the rank of what it merges to) to its positions in all pieces,
-and the merges are replayed over it in rank order, touching only the
-neighbours of what was merged. Texts are then put together from their
-pieces with numpy.
+of texts are encoded together. Those of usual length are the columns of an
+array, and each step does the next merge of every column. For longer ones an
+inverted index leads from a token pair (known by the rank of what it merges
+to) to its positions in all pieces, and the merges are replayed over it in
+rank order, touching only the neighbours of what was merged. Texts are then
+put together from their pieces with numpy.
 """
 
 from __future__ import annotations
@@ -36,8 +37,12 @@ _BEYOND = re.compile("[^\\x00-\u024f]")
 MAX_PIECES = 100_000
 # Text bytes encoded at a time, and new pieces merged at a time.
 SLAB, NEW_PIECES = 1 << 19, 30_000
-# Ranks below this are merged as arrays.
+# Bytes of the longest pieces merged as columns, and cells of an array of columns.
+COLUMN, CELLS = 255, 1 << 19
+# Of longer pieces, ranks below this are merged as arrays.
 BULK_RANKS = 12000
+# More than any rank and row of a column.
+_NONE = np.int32(2**31 - 1)
 
 
 class Vocabulary:
@@ -54,26 +59,82 @@ class Vocabulary:
         self.starts = np.concatenate([np.zeros(1, np.int64), np.cumsum([len(t) for t in tokens])])
 
     @cached_property
-    def merges(self) -> dict[int, int]:
-        """What two neighbouring tokens merge to, by ``left << 32 | right``."""
+    def table(self) -> np.ndarray:
+        """What two neighbouring tokens merge to: sorted keys ``left << 32 | right``, and their ranks."""
         get = self.ranks.get
-        return {left << 32 | right: rank for token, rank in self.ranks.items() for i in range(1, len(token))
-                if (left := get(token[:i])) is not None and (right := get(token[i:])) is not None}
+        flat = np.fromiter((x for token, rank in self.ranks.items() for i in range(1, len(token))
+                            if (left := get(token[:i])) is not None and (right := get(token[i:])) is not None
+                            for x in (left << 32 | right, rank)), np.int64).reshape(-1, 2)
+        return flat[np.argsort(flat[:, 0])].T.copy()
 
     @cached_property
-    def table(self) -> np.ndarray:
-        """The same as sorted keys and their ranks."""
-        return np.array(sorted(self.merges.items()), np.int64).reshape(-1, 2).T.copy()
+    def merges(self) -> dict[int, int]:
+        """The same as a dictionary."""
+        return dict(zip(*self.table.tolist()))
+
+    @cached_property
+    def byte_pairs(self) -> np.ndarray:
+        """What two neighbouring bytes merge to, -1 where they don't."""
+        return self.merged(self.bytes[:, None], self.bytes[None, :]).astype(np.int32)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ranks that neighbouring tokens merge to, -1 where they don't or where there is no neighbour (-1)."""
-        key = left << 32 | right
+        key = left.astype(np.int64) << 32 | right
         pairs, ranks = self.table
         at = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
         return np.where((pairs[at] == key) & (left >= 0) & (right >= 0), ranks[at], -1)
 
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, and the number of each piece's ids."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        order = np.argsort(sizes, kind="stable")
+        pieces, sizes = [pieces[i] for i in order.tolist()], sizes[order]
+        parts, a, long = [], 0, int(np.searchsorted(sizes, COLUMN, side="right"))
+        while a < long:  # columns of similar lengths
+            most = min(2 * int(sizes[a]), COLUMN)
+            b = min(int(np.searchsorted(sizes, most, side="right")), a + CELLS // most)
+            parts.append(self.columns(pieces[a:b], sizes[a:b]))
+            a = b
+        if long < len(pieces):
+            parts.append(self.replay(pieces[long:]))
+        ids, counts = map(np.concatenate, zip(*parts))
+        back = np.argsort(order)
+        return gather(ids, np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)]), back)[0], counts[back]
+
+    def columns(self, pieces: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces of at most ``COLUMN`` bytes: in each step, every piece does its merge of the lowest rank.
+
+        A cell is a token, known by its place in the flat array; ``scores`` holds the rank that it and the next one
+        merge to, then its row. The last row is empty, and is also what lies before the first.
+        """
+        n, rows = len(pieces), np.arange(sizes[-1] + 1)[:, None]
+        data = np.frombuffer(b"".join(pieces) + b"\0", np.uint8)
+        data = data[np.minimum(np.cumsum(sizes) - sizes + rows, len(data) - 1)]
+        ids = np.where(rows < sizes, self.bytes[data], -1).astype(np.int32).ravel()
+        scores = np.full((len(rows), n), _NONE)
+        pairs = self.byte_pairs[data[:-1], data[1:]]
+        np.copyto(scores[:-1], pairs << 8 | rows[:-1], where=(pairs >= 0) & (rows[1:] < sizes), casting="unsafe")
+        flat, cells = scores.ravel(), np.arange(len(ids), dtype=np.int32)
+        after, before = cells + n, cells - n
+        while True:
+            best = scores.min(axis=0)
+            live = np.flatnonzero(best != _NONE)
+            if not len(live):
+                break
+            best = best[live]
+            rank, at = best >> 8, (best & 255) * n + live
+            gone, left = after[at], before[at]
+            right = after[gone]
+            ids[at], ids[gone], flat[gone] = rank, -1, _NONE
+            after[at], before[right] = right, at
+            for cell, new in ((at, self.merged(rank, ids[right])), (left, self.merged(ids[left], rank))):
+                flat[cell] = np.where(new >= 0, new << 8 | cell // n, _NONE)
+        ids = ids.reshape(-1, n).T
+        kept = ids >= 0
+        return ids[kept], kept.sum(axis=1)
+
     def replay(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces end to end, and the number of each piece's ids.
+        """The same for pieces of any length.
 
         Low ranks have many positions each and are merged as arrays; from
         ``BULK_RANKS`` on, where few positions share a rank, one by one.
@@ -186,7 +247,7 @@ class Encoder:
         sizes = np.ones(len(pieces), np.int64)
         ids = whole[:0]
         if merged.any():
-            ids, sizes[merged] = self.vocabulary.replay([p for p, m in zip(pieces, merged.tolist()) if m])
+            ids, sizes[merged] = self.vocabulary.merge([p for p, m in zip(pieces, merged.tolist()) if m])
         flat = np.empty(sizes.sum(), np.int32)
         places = np.repeat(merged, sizes)
         flat[places], flat[~places] = ids, whole[~merged]

@@ -37,6 +37,17 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark):
     assert {r.doc_id: bytes(r.decoded) for r in got} == {i: (t or "").encode() for i, t in rows}
 
 
+def test_pieces_of_usual_length_merge_as_columns():
+    vocabulary, rng = bpe.Vocabulary(queries.ranks()), random.Random(5)
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    short = ["".join(rng.choice("etaaaoinéж") for _ in range(n)) for n in range(2, 120)] + ["a" * n for n in range(2, bpe.COLUMN + 1)]
+    for texts in (short, [*short, "a" * (bpe.COLUMN + 1), "ab" * 400]):
+        assert "merges" not in vars(vocabulary)  # the index for long pieces, which takes more memory
+        rng.shuffle(texts)
+        ids, counts = vocabulary.merge([t.encode() for t in texts])
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [own.encode_ordinary(t) for t in texts]
+
+
 def test_encoding_frees_memory_after_each_slab(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "")], "doc_id long, text string")
     monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
