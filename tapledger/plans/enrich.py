@@ -45,7 +45,7 @@ def enrich_transactions(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     tx = ledger(t, "chip_id", "txn_type", "payment_method", "place_id", "amount", "created_at", keyed=True)
     tx = commission.with_order_commission(t, tx)
-    tx = lookup(tx, t.chips.select("chip_id", "chip_type"), "chip_id")
+    tx = lookup(tx, t.chips.select("chip_id", "chip_type"), "chip_id", large=t.large)
     typ, amt = F.col("txn_type"), F.col("amount")
     kind = (F.when((typ == "topup") & (amt >= 0), "topup").when((typ == "topup") & (amt < 0), "topup_refund")
             .when((typ == "order") & (amt >= 0), "sale").when((typ == "order") & (amt < 0), "sale_refund")

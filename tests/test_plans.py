@@ -108,6 +108,12 @@ def test_enriching_deals_transactions_before_it_removes_copies(spark, small):
     assert not _aggregates_before_shuffle(spark, small, enrich.enrich_transactions)
 
 
+def test_a_larger_ledger_is_not_sorted_by_chip(spark, small, monkeypatch):
+    monkeypatch.setattr(model, "SHARE", 50)
+    plan = _plan(enrich.enrich_transactions(spark, small))
+    assert "ShuffledHashJoin [chip_id#" in plan and "Sort [chip_id#" not in plan
+
+
 @pytest.mark.parametrize("query", [baskets.product_pairs, enrich.enrich_transactions])
 def test_a_larger_ledger_is_dealt_into_more_shares(spark, small, query, monkeypatch):
     monkeypatch.setattr(model, "SHARE", 50)
